@@ -322,3 +322,51 @@ SELECT r.request_id,
 FROM r LEFT JOIN ok USING (request_id) LEFT JOIN num n1 ON n1.request_id = r.request_id
 LEFT JOIN num n2 ON n2.request_id = ok.first_req
 """
+
+
+def register_uri_documents(refs: DataFrame, cases: DataFrame, documents: DataFrame,
+                           files: DataFrame | None = None, registered_at=None) -> DataFrame:
+    """Register files already in object storage from (case_id, gcs_uri, document_type) refs.
+
+    Outcome per ref: rejected ('Case not found: ...' or 'Invalid URI: ...'),
+    duplicate (the case already has a document with that URI: its smallest
+    id) or registered (a new collision-free ``doc-`` id). When ``files``
+    (``binaryFile`` rows: path, length, content) is given, size and SHA-256 come
+    from the stored bytes; otherwise they stay null, as for rows registered by URI.
+    """
+    at = utc(registered_at) if registered_at is not None else None
+    r = refs.select("case_id", "gcs_uri", "document_type").dropDuplicates()
+    known = cases.select("case_id").distinct().withColumn("_known", F.lit(True))
+    r = r.join(known, "case_id", "left")
+    rest = F.when(F.col("gcs_uri").startswith("gs://"), F.substring(F.col("gcs_uri"), 6, 1 << 30))
+    slash = F.instr(rest, "/")
+    uri_ok = F.coalesce((slash > 0) & (F.length(F.substring(rest, slash + 1, 1 << 30)) > 0), F.lit(False))
+    r = r.withColumn("error", F.when(F.col("_known").isNull(),
+                                     F.concat(F.lit("Case not found: "), F.coalesce("case_id", F.lit("None"))))
+                     .when(~uri_ok, F.concat(F.lit("Invalid URI: "), F.coalesce("gcs_uri", F.lit("None")))))
+    existing = documents.groupBy("case_id", "gcs_uri").agg(F.min("document_id").alias("_existing"))
+    ok = r.filter(F.col("error").isNull()).join(existing, ["case_id", "gcs_uri"], "left")
+    dup = ok.filter(F.col("_existing").isNotNull()).withColumn("document_id", F.col("_existing")) \
+        .withColumn("outcome", F.lit("duplicate"))
+    new = ok.filter(F.col("_existing").isNull()).withColumn("_ref", F.concat_ws("|", "case_id", "gcs_uri"))
+    new = unique_hex_ids(new, documents.select("document_id"), "_ref", "doc-", 12, "document_id") \
+        .drop("_ref").withColumn("outcome", F.lit("registered"))
+    acc = new.unionByName(dup.select(*new.columns))
+    if files is not None:
+        f = files.select(F.col("path").alias("gcs_uri"), F.col("length").alias("file_size_bytes"),
+                         F.sha2("content", 256).alias("file_hash_sha256"))
+        acc = acc.join(f, "gcs_uri", "left")
+    else:
+        acc = acc.withColumn("file_size_bytes", F.lit(None).cast("long")) \
+            .withColumn("file_hash_sha256", F.lit(None).cast("string"))
+    acc = acc.select("outcome", F.lit(None).cast("string").alias("error"), "case_id", "document_id",
+                     F.coalesce("document_type", F.lit("unknown")).alias("document_type"), "gcs_uri",
+                     "file_size_bytes", "file_hash_sha256",
+                     (F.lit(at) if at else F.current_timestamp()).alias("uploaded_at"),
+                     F.lit("UPLOADED").alias("status"))
+    rej = r.filter(F.col("error").isNotNull()).select(
+        F.lit("rejected").alias("outcome"), "error", "case_id", F.lit(None).cast("string").alias("document_id"),
+        "document_type", "gcs_uri", F.lit(None).cast("long").alias("file_size_bytes"),
+        F.lit(None).cast("string").alias("file_hash_sha256"), F.lit(None).cast("timestamp").alias("uploaded_at"),
+        F.lit(None).cast("string").alias("status"))
+    return acc.unionByName(rej)
