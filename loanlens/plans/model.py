@@ -48,7 +48,7 @@ def correction_pipeline() -> Pipeline:
                         handleInvalid="keep")
     vec = VectorAssembler(inputCols=["conf", "conf_missing", "page", *[f"{c}_v" for c in CATEGORICAL]],
                           outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=100)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=30, tol=1e-6)
     return Pipeline(stages=[*idx, ohe, vec, lr])
 
 
@@ -56,6 +56,9 @@ def correction_risk_model(spark: SparkSession, root: str) -> DataFrame:
     """Correction probability of every held-out field row of reviewed cases."""
     data = labelled_fields(read_table(spark, root, "extracted_fields"), read_table(spark, root, "case_documents"),
                            read_table(spark, root, "case_reviews"))
-    model = correction_pipeline().fit(data.filter(~is_test_row()))
+    # The indexers and the optimiser each pass over the training rows: keep them in memory while fitting.
+    train = data.filter(~is_test_row()).persist()
+    model = correction_pipeline().fit(train)
+    train.unpersist()
     scored = model.transform(data.filter(is_test_row()))
     return scored.select("extraction_id", vector_to_array("probability")[1].alias("probability"))

@@ -285,9 +285,14 @@ def start_case_summary_refresh(spark: SparkSession, root: str, out: str, checkpo
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         sp = batch.sparkSession
+        # Several actions below read the batch; persist it so the stateful step runs once.
+        batch = batch.persist()
         upd = batch.filter(F.col("_case").isNotNull()).withColumn("date", utc_date(F.col("_case.created_at")))
-        write_batch(upd, f"{out}/case_state", batch_id, ("date",))
+        # Case states of the batch, range-partitioned and sorted by date so a later
+        # read of some dates skips other files by their min/max statistics.
+        write_batch(upd.repartitionByRange("date").sortWithinPartitions("date"), f"{out}/case_state", batch_id)
         dates = [r.date for r in upd.select("date").distinct().collect()]
+        batch.unpersist()
         if not dates:
             return
         hist = sp.read.parquet(f"{out}/case_state").filter(F.col("date").isin(dates) & (F.col("batch_id") <= batch_id))
@@ -296,7 +301,8 @@ def start_case_summary_refresh(spark: SparkSession, root: str, out: str, checkpo
         prev = sp.conf.get("spark.sql.sources.partitionOverwriteMode")
         sp.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
-            _summary(cur).write.mode("overwrite").partitionBy("date").parquet(f"{out}/summary")
+            (_summary(cur).repartition("date").write.mode("overwrite").partitionBy("date")
+             .parquet(f"{out}/summary"))
         finally:
             sp.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 
