@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions.time import MICROS_PER_DAY, utc, utc_date, utc_month
 from loanlens.operators import checklist, status
+from loanlens.operators.sequence import neighbours
 from loanlens.plans.checklist import _required_sql
 from loanlens.sources.tables import read_table
 
@@ -183,8 +184,7 @@ def repeat_applications(spark: SparkSession, root: str, days: int = 30) -> DataF
     (normalised) loan type, with the nearest earlier case and the gap in hours."""
     cases = status.distinct_cases(read_table(spark, root, "loan_cases"), ("member_id", "loan_type"))
     c = cases.withColumn("loan_type", normalised_loan_type())
-    w = Window.partitionBy("member_id", "loan_type").orderBy("created_at", "case_id")
-    c = c.withColumn("_prev", F.lag(F.struct("created_at", "case_id")).over(w))
+    c = neighbours(c, ["member_id", "loan_type"], ["created_at", "case_id"], []).withColumnRenamed("prev", "_prev")
     gap = F.unix_micros("created_at") - F.unix_micros(F.col("_prev.created_at"))
     out = c.filter(F.col("_prev").isNotNull() & (gap <= F.lit(days * MICROS_PER_DAY)))
     return out.select("case_id", "member_id", "loan_type", "created_at",

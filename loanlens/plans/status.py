@@ -6,12 +6,14 @@ All of them read the append-only ``status_changes`` log; see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions.time import days_between, hours_between, seconds_between, utc
 from loanlens.operators import status
+from loanlens.operators.quantiles import exact_percentiles
 from loanlens.operators.ranking import global_rank
+from loanlens.operators.sequence import neighbours
 from loanlens.sources.tables import read_table
 
 _LATEST_DOC = """
@@ -122,11 +124,11 @@ FROM c LEFT JOIN s ON s.entity_id = c.case_id
 
 
 def _ordered_writes(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct writes with the previous write's status and the next write's time
+    per entity; range-partitioned, so an entity with very many writes is split."""
     changes = read_table(spark, root, "status_changes")
-    w = status.distinct_writes(changes)
-    seq = Window.partitionBy("entity", "entity_id").orderBy("ts", "seq", "status")
-    return (w.withColumn("prev_status", F.lag("status").over(seq))
-            .withColumn("next_ts", F.lead("ts").over(seq)))
+    w = neighbours(status.distinct_writes(changes), ["entity", "entity_id"], ["ts", "seq", "status"], [])
+    return w.withColumn("prev_status", F.col("prev.status")).withColumn("next_ts", F.col("next.ts"))
 
 
 def status_transition_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -152,9 +154,10 @@ def status_dwell_times(spark: SparkSession, root: str) -> DataFrame:
     and status: count, mean, interpolated median and maximum."""
     w = _ordered_writes(spark, root).filter(F.col("next_ts").isNotNull())
     w = w.withColumn("dwell", seconds_between(F.col("ts"), F.col("next_ts")))
-    return (w.groupBy("entity", "status")
-            .agg(F.count(F.lit(1)).alias("spells"), F.avg("dwell").alias("avg_s"),
-                 F.percentile("dwell", 0.5).alias("p50_s"), F.max("dwell").alias("max_s")))
+    stats = (w.groupBy("entity", "status")
+             .agg(F.count(F.lit(1)).alias("spells"), F.avg("dwell").alias("avg_s"), F.max("dwell").alias("max_s")))
+    p50 = exact_percentiles(w, ["entity", "status"], "dwell", {"p50_s": 0.5})
+    return stats.join(p50, ["entity", "status"]).select("entity", "status", "spells", "avg_s", "p50_s", "max_s")
 
 
 STATUS_DWELL_TIMES_SQL = """
