@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.time import seconds_between
 from loanlens.operators import scoring, status
-from loanlens.operators.quantiles import exact_percentiles
+from loanlens.operators.quantiles import percentiles_with_totals
 from loanlens.sources.tables import read_table
 
 IDENTITY_FIELDS = ["full_name", "date_of_birth", "license_number", "passport_number"]
@@ -192,9 +192,9 @@ def processing_sla(spark: SparkSession, root: str) -> DataFrame:
     first = fields.groupBy("document_id").agg(F.min("extracted_at").alias("_first"))
     d = docs.join(first, "document_id", "left").withColumn(
         "latency_s", seconds_between(F.col("uploaded_at"), F.col("_first")))
-    out = d.groupBy("document_type").agg(F.count(F.lit(1)).alias("documents"), F.count("_first").alias("extracted"))
-    pct = exact_percentiles(d, ["document_type"], "latency_s", {"p50_latency_s": 0.5, "p95_latency_s": 0.95})
-    out = out.join(pct, out["document_type"].eqNullSafe(pct["document_type"]), "left").drop(pct["document_type"])
+    t = percentiles_with_totals(d, ["document_type"], "latency_s", {"p50_latency_s": 0.5, "p95_latency_s": 0.95})
+    out = t.select("document_type", F.col("rows").alias("documents"), F.col("values").alias("extracted"),
+                   "p50_latency_s", "p95_latency_s")
     out = out.withColumn("failure_rate", (F.col("documents") - F.col("extracted")) / F.col("documents"))
     return out.select("document_type", "documents", "extracted", "failure_rate", "p50_latency_s", "p95_latency_s",
                       F.coalesce((F.col("p95_latency_s") < 30) & (F.col("failure_rate") < 0.05),

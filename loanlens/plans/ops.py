@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.jsontext import WAREHOUSE_JOB, parse_object
 from loanlens.functions.time import MICROS_PER_HOUR, floor_time, parse_utc_text, utc, utc_date, utc_month
-from loanlens.operators.quantiles import exact_percentiles
+from loanlens.operators.quantiles import percentiles_with_totals
 from loanlens.sources.tables import read_table
 
 # Runbook alert levels: server error rate above which a service is Critical,
@@ -25,12 +25,11 @@ def service_health(spark: SparkSession, root: str) -> DataFrame:
     """Per service and UTC hour: 5xx rate, latency percentiles and alert level."""
     log = (read_table(spark, root, "platform_log").filter(F.col("service").isin(*P95_WARNING_S))
            .withColumn("window_start", floor_time(F.col("ts"), MICROS_PER_HOUR)))
-    out = (log.groupBy("service", "window_start")
-           .agg(F.count("http_status").alias("requests"),
-                F.count_if(F.col("http_status") >= 500).alias("errors")))
-    pct = exact_percentiles(log, ["service", "window_start"], "latency_s",
-                            {"p50_latency_s": 0.5, "p95_latency_s": 0.95, "p99_latency_s": 0.99})
-    out = out.join(pct, ["service", "window_start"], "left")
+    out = percentiles_with_totals(
+        log, ["service", "window_start"], "latency_s",
+        {"p50_latency_s": 0.5, "p95_latency_s": 0.95, "p99_latency_s": 0.99},
+        sums={"requests": F.col("http_status").isNotNull().cast("long"),
+              "errors": F.coalesce((F.col("http_status") >= 500).cast("long"), F.lit(0))})
     limit = F.when(F.col("service") == "worker", F.lit(P95_WARNING_S["worker"])).otherwise(F.lit(P95_WARNING_S["api"]))
     out = out.select("service", "window_start", "requests", "errors",
                      F.try_divide(F.col("errors"), F.col("requests")).alias("error_rate"),

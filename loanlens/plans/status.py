@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.time import days_between, hours_between, seconds_between, utc
 from loanlens.operators import status
-from loanlens.operators.quantiles import exact_percentiles
+from loanlens.operators.quantiles import percentiles_with_totals
 from loanlens.operators.ranking import global_rank
 from loanlens.operators.sequence import neighbours
 from loanlens.sources.tables import read_table
@@ -154,10 +154,9 @@ def status_dwell_times(spark: SparkSession, root: str) -> DataFrame:
     and status: count, mean, interpolated median and maximum."""
     w = _ordered_writes(spark, root).filter(F.col("next_ts").isNotNull())
     w = w.withColumn("dwell", seconds_between(F.col("ts"), F.col("next_ts")))
-    stats = (w.groupBy("entity", "status")
-             .agg(F.count(F.lit(1)).alias("spells"), F.avg("dwell").alias("avg_s"), F.max("dwell").alias("max_s")))
-    p50 = exact_percentiles(w, ["entity", "status"], "dwell", {"p50_s": 0.5})
-    return stats.join(p50, ["entity", "status"]).select("entity", "status", "spells", "avg_s", "p50_s", "max_s")
+    t = percentiles_with_totals(w, ["entity", "status"], "dwell", {"p50_s": 0.5})
+    return t.select("entity", "status", F.col("values").alias("spells"),
+                    (F.col("value_sum") / F.col("values")).alias("avg_s"), "p50_s", F.col("value_max").alias("max_s"))
 
 
 STATUS_DWELL_TIMES_SQL = """
