@@ -147,26 +147,96 @@ FROM s JOIN r USING (message_id)
 """
 
 
-def dead_letter_replay(spark: SparkSession, root: str, limit: int = 100) -> DataFrame:
-    """Up to ``limit`` dead-lettered messages to send back to the input, oldest
-    first, skipping those whose document already has extracted fields."""
-    attempts = read_table(spark, root, "delivery_attempts")
+def dead_letters(attempts: DataFrame, messages: DataFrame) -> DataFrame:
+    """Messages with no ok attempt and five or more failed attempt numbers, with their data."""
     s = attempt_summary(attempts)
     dead = s.filter(~F.col("_any_ok") & (F.col("failures") >= MAX_ATTEMPTS)).select(
-        "message_id", F.col("last_attempt_at").alias("dead_at"))
-    msgs = distinct_messages(read_table(spark, root, "upload_messages")).select("message_id", "data")
+        "message_id", F.col("last_attempt_at").alias("dead_at"), F.col("_last_fail.error").alias("last_error"),
+        "permanent_failure")
+    msgs = distinct_messages(messages).select("message_id", "data")
     d = dead.join(msgs, "message_id")
     ev = parse_object(F.col("data"), UPLOAD_EVENT)
-    d = d.select("message_id", "data", "dead_at", ev["case_id"].alias("case_id"),
-                 ev["document_id"].alias("document_id"))
-    done = read_table(spark, root, "extracted_fields").select("case_id", "document_id").distinct()
-    todo = d.join(done, ["case_id", "document_id"], "left_anti")
+    return d.select("message_id", "data", "dead_at", "last_error", "permanent_failure",
+                    ev["case_id"].alias("case_id"), ev["document_id"].alias("document_id"))
+
+
+def replay_candidates(dead: DataFrame, fields: DataFrame, limit: int = 100,
+                      already_replayed: DataFrame | None = None) -> DataFrame:
+    """The first ``limit`` dead letters by (dead_at, message_id) whose document
+    has no extracted fields yet (and that were not replayed before)."""
+    done = fields.select("case_id", "document_id").distinct()
+    todo = dead.join(done, ["case_id", "document_id"], "left_anti")
+    if already_replayed is not None:
+        todo = todo.join(already_replayed.select("message_id"), "message_id", "left_anti")
     order = [F.col("dead_at").asc(), F.col("message_id").asc()]
     top = todo.orderBy(*order).limit(limit)
     top = top.withColumn("replay_rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return top.select("replay_rank", "message_id", "case_id", "document_id", "data", "dead_at")
 
 
+def dead_letter_replay(spark: SparkSession, root: str, limit: int = 100) -> DataFrame:
+    """Up to ``limit`` dead-lettered messages to send back to the input, oldest
+    first, skipping those whose document already has extracted fields."""
+    dead = dead_letters(read_table(spark, root, "delivery_attempts"), read_table(spark, root, "upload_messages"))
+    return replay_candidates(dead, read_table(spark, root, "extracted_fields"), limit)
+
+
+def _earlier(spark: SparkSession, path: str, batch_id: str) -> DataFrame | None:
+    try:
+        df = spark.read.parquet(path)
+    except Exception as exc:  # nothing written yet
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return None
+    return df.filter(F.col("batch") != F.lit(batch_id)).drop("batch")
+
+
+def run_delivery_outcomes(spark: SparkSession, root: str, out: str, batch_id: str) -> DataFrame:
+    """Append newly dead-lettered messages to the dead-letter table and mark the
+    documents of dead letters with a permanent error FAILED. A rerun of the
+    same batch replaces its own output; later batches skip known dead letters."""
+    dead = dead_letters(read_table(spark, root, "delivery_attempts"), read_table(spark, root, "upload_messages"))
+    known = _earlier(spark, f"{out}/dead_letters", batch_id)
+    if known is not None:
+        dead = dead.join(known.select("message_id"), "message_id", "left_anti")
+    dead.write.mode("overwrite").parquet(f"{out}/dead_letters/batch={batch_id}")
+    written = spark.read.parquet(f"{out}/dead_letters/batch={batch_id}")
+    failed = written.filter(F.col("permanent_failure") & F.col("document_id").isNotNull()).select(
+        F.col("document_id").alias("entity_id"), F.lit("document").alias("entity"), F.lit("FAILED").alias("status"),
+        F.col("dead_at").alias("ts"), F.unix_micros("dead_at").alias("seq"))
+    failed.write.mode("overwrite").parquet(f"{out}/status_changes/batch={batch_id}")
+    return written
+
+
+def current_dead_letters(spark: SparkSession, out: str) -> DataFrame:
+    """The dead-letter table without messages that have been replayed."""
+    dead = spark.read.parquet(f"{out}/dead_letters").drop("batch")
+    replayed = _earlier(spark, f"{out}/replayed", "")
+    return dead if replayed is None else dead.join(replayed.select("message_id"), "message_id", "left_anti")
+
+
+def run_dead_letter_replay(spark: SparkSession, root: str, out: str, batch_id: str, limit: int = 100,
+                           replayed_at=None) -> DataFrame:
+    """Send up to ``limit`` dead letters back to the input as new messages and
+    record them as replayed, so they leave the dead-letter table and a rerun
+    replays nothing twice. New message ids hash (message id, batch)."""
+    at = utc(replayed_at) if replayed_at is not None else None
+    dead = spark.read.parquet(f"{out}/dead_letters").drop("batch")
+    # Messages replayed by other batches are skipped; this batch's own earlier attempt is replaced.
+    earlier = _earlier(spark, f"{out}/replayed", batch_id)
+    picked = replay_candidates(dead, read_table(spark, root, "extracted_fields"), limit, earlier)
+    ts = F.lit(at) if at is not None else F.current_timestamp()
+    ledger = picked.select("message_id", "replay_rank", ts.alias("replayed_at"), "data",
+                           F.abs(F.xxhash64(F.col("message_id"), F.lit(batch_id))).alias("new_message_id"))
+    ledger.write.mode("overwrite").parquet(f"{out}/replayed/batch={batch_id}")
+    written = spark.read.parquet(f"{out}/replayed/batch={batch_id}")
+    msgs = written.select(
+        F.col("new_message_id").alias("message_id"), F.col("replayed_at").alias("publish_time"),
+        F.col("replayed_at").alias("delivered_at"), "data")
+    msgs.write.mode("overwrite").parquet(f"{out}/upload_messages/batch={batch_id}")
+    return written
+
+
 DEAD_LETTER_REPLAY_SQL = """
 WITH a AS (SELECT message_id, attempt, bool_or(ok) AS ok, max(attempted_at) AS t FROM delivery_attempts GROUP BY ALL),
 dead AS (SELECT message_id, max(t) AS dead_at FROM a GROUP BY 1
