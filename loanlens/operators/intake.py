@@ -85,14 +85,23 @@ def existing_case_numbers(cases: DataFrame) -> DataFrame:
     return parts.groupBy(F.col("y").cast("int").alias("year")).agg(F.max(F.col("n").cast("long")).alias("max_n"))
 
 
-def number_cases(created: DataFrame, cases: DataFrame) -> DataFrame:
+def number_cases(created: DataFrame, cases: DataFrame, scheme: str = "sequence") -> DataFrame:
     """Adds ``case_id`` = CU-{year}-{n:05d}, continuing each year's largest stored number.
 
+    ``scheme='clock'`` instead takes n = epoch milliseconds mod 100000, the
+    service's original numbering (it repeats every 100 seconds; kept for
+    compatibility, not recommended).
+
     Rows are ranked globally by (year, received_at, request_id) with range
     partitioning, not in one window per year (which would put a whole year on
     one task); each year's offset comes from a small per-year count table.
     """
     c = created.withColumn("_year", F.year(utc_date(F.col("received_at"))))
+    if scheme == "clock":
+        n = F.pmod(F.unix_millis(F.col("received_at")), F.lit(100000))
+        return c.withColumn("case_id", F.format_string("CU-%d-%05d", F.col("_year"), n)).drop("_year")
+    if scheme != "sequence":
+        raise ValueError("scheme must be 'sequence' or 'clock'")
     ranked = global_rank(c, [F.col("_year"), F.col("received_at"), F.col("request_id")], "_g")
     per_year = c.groupBy("_year").agg(F.count(F.lit(1)).alias("_cnt"))
     per_year = per_year.withColumn("_before", F.coalesce(

@@ -10,6 +10,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loanlens import schemas
 from loanlens.functions.time import utc_date
@@ -63,3 +64,15 @@ def read_day_range(spark: SparkSession, root: str, name: str,
 
 def with_day(df: DataFrame, time_col: str, day_col: str = "day") -> DataFrame:
     return df.withColumn(day_col, utc_date(F.col(time_col)))
+
+
+def read_day_partitions(spark: SparkSession, path: str, name: str, start: dt.date | str, end: dt.date | str,
+                        day_col: str = "day") -> DataFrame:
+    """Days [start, end] of a table in the day-partitioned layout written by
+    :func:`loanlens.sources.writers.write_clustered`: the filter is on the
+    partition column, so only those day folders are listed and read."""
+    start = dt.date.fromisoformat(str(start))
+    end = dt.date.fromisoformat(str(end))
+    schema = T.StructType(schemas.SCHEMAS[name].fields + [T.StructField(day_col, T.DateType())])
+    df = spark.read.schema(schema).parquet(path)
+    return df.filter((F.col(day_col) >= F.lit(start)) & (F.col(day_col) <= F.lit(end)))
