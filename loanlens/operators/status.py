@@ -110,3 +110,21 @@ def current_case_status(cases: DataFrame, changes: DataFrame, as_of=None) -> Dat
     out = with_current_status(base, "case_id", changes, "case", as_of)
     return (out.withColumn("updated_at", F.coalesce(F.col("status_ts"), F.col("updated_at")))
             .drop("status_ts", "status_seq"))
+
+
+DECISIONS = ("APPROVED", "REJECTED")
+
+
+def decision_changes(decisions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Status writes for external decisions ``(case_id, decision, decided_at)``.
+
+    Returns (writes, rejects): a decision other than APPROVED or REJECTED, or
+    without case or time, is rejected. ``seq`` is the decision time in
+    microseconds, so a decision orders after earlier writes of the same instant
+    only by its time, as every other writer does.
+    """
+    ok = (F.col("decision").isin(*DECISIONS) & F.col("case_id").isNotNull() & F.col("decided_at").isNotNull())
+    writes = decisions.filter(ok).select(F.col("case_id").alias("entity_id"), F.lit("case").alias("entity"),
+                                         F.col("decision").alias("status"), F.col("decided_at").alias("ts"),
+                                         F.unix_micros("decided_at").alias("seq"))
+    return writes, decisions.filter(~F.coalesce(ok, F.lit(False)))

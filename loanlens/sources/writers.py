@@ -106,29 +106,48 @@ def take_snapshot(spark: SparkSession, root: str, snap_root: str, snapshot_date:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+def expired_dates(spark: SparkSession, snap_root: str, name: str) -> set[dt.date]:
+    """Snapshot dates recorded as expired for one table."""
+    try:
+        df = spark.read.parquet(f"{snap_root}/_expired")
+    except Exception as exc:  # nothing expired yet
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return set()
+    return {r.snapshot_date for r in df.filter(F.col("table_name") == name).select("snapshot_date").collect()}
+
+
 def snapshot_dates(spark: SparkSession, snap_root: str, name: str) -> list[dt.date]:
-    """Dates held for one table (reads the partition column only)."""
+    """Live snapshot dates of one table (reads the partition column only)."""
     df = spark.read.parquet(f"{snap_root}/{name}").select("snapshot_date").distinct()
-    return sorted(r.snapshot_date for r in df.collect())
+    gone = expired_dates(spark, snap_root, name)
+    return sorted(r.snapshot_date for r in df.collect() if r.snapshot_date not in gone)
 
 
 def expired_snapshot_dates(spark: SparkSession, snap_root: str, name: str, today: dt.date,
                            keep_days: int = 90) -> list[dt.date]:
-    """Snapshot dates older than ``keep_days`` before ``today``: the partitions to drop."""
+    """Live snapshot dates older than ``keep_days`` before ``today``: the ones to drop."""
     return [d for d in snapshot_dates(spark, snap_root, name) if d < today - dt.timedelta(days=keep_days)]
 
 
 def drop_snapshots(spark: SparkSession, snap_root: str, name: str, dates: list[dt.date]) -> None:
-    """Delete the partition directories this library wrote for ``dates``."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for d in dates:
-        p = jvm.org.apache.hadoop.fs.Path(f"{snap_root}/{name}/snapshot_date={d.isoformat()}")
-        p.getFileSystem(conf).delete(p, True)
+    """Drop snapshot dates by recording them in the ``_expired`` ledger.
+
+    Dropped dates can no longer be listed or restored. The files themselves
+    are left for the storage's lifecycle rule (a prefix rule on
+    ``snapshot_date=``), so this library never deletes under a caller's path.
+    """
+    if not dates:
+        return
+    rows = [(name, d) for d in dates]
+    spark.createDataFrame(rows, "table_name string, snapshot_date date").write.mode("append").parquet(
+        f"{snap_root}/_expired")
 
 
 def restore_snapshot(spark: SparkSession, snap_root: str, name: str, snapshot_date: dt.date) -> DataFrame:
-    """The rows of one dated snapshot (the partition filter prunes other dates)."""
+    """The rows of one live dated snapshot (the partition filter prunes other dates)."""
+    if snapshot_date in expired_dates(spark, snap_root, name):
+        raise ValueError(f"snapshot {snapshot_date} of {name} has been dropped")
     schema = T.StructType(schemas.SCHEMAS[name].fields + [T.StructField("snapshot_date", T.DateType())])
     df = spark.read.schema(schema).parquet(f"{snap_root}/{name}")
     return df.filter(F.col("snapshot_date") == F.lit(snapshot_date)).drop("snapshot_date")

@@ -20,3 +20,21 @@ CASES = [
 def test_status_job_matches_sql(spark, sf001, name, key):
     df = getattr(plans, name)(spark, sf001)
     assert_same(df, sf001, getattr(plans, name.upper() + "_SQL"), key)
+
+
+def test_decisions_become_latest_status(spark, sf001):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from loanlens.operators.status import decision_changes, latest_writes
+    from loanlens.sources.tables import read_table
+    changes = read_table(spark, sf001, "status_changes")
+    at = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
+    decisions = spark.createDataFrame(
+        [("CU-2023-00001", "APPROVED", at), ("CU-2023-00002", "MAYBE", at), (None, "REJECTED", at)],
+        "case_id string, decision string, decided_at timestamp")
+    writes, rejects = decision_changes(decisions)
+    assert rejects.count() == 2
+    latest = latest_writes(changes.unionByName(writes), "case").filter(F.col("entity_id") == "CU-2023-00001")
+    assert latest.first().status == "APPROVED"

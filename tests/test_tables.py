@@ -46,6 +46,8 @@ def test_snapshot_write_expire_restore(spark, sf001, scratch):
     for name in writers.SNAPSHOT_TABLES:
         writers.drop_snapshots(spark, snap, name, writers.expired_snapshot_dates(spark, snap, name, new))
     assert writers.snapshot_dates(spark, snap, "audit_log") == [new]
+    with pytest.raises(ValueError):
+        writers.restore_snapshot(spark, snap, "audit_log", old)
     restored = {r.table_name: r for r in plans.verify_restored_snapshot(spark, snap, new).collect()}
     direct = {r.table_name: r for r in plans.table_snapshot(spark, sf001, new).collect()}
     assert restored == direct
