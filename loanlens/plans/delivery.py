@@ -135,7 +135,7 @@ WITH a AS (SELECT DISTINCT * FROM delivery_attempts),
 p AS (SELECT message_id, attempt, bool_or(ok) AS ok FROM a GROUP BY ALL),
 s AS (SELECT message_id, count(*) AS attempts, count(*) FILTER (WHERE NOT ok) AS failures, bool_or(ok) AS any_ok FROM p GROUP BY 1),
 r AS (SELECT message_id, max(attempted_at) AS last_attempt_at,
-             arg_max(error, {'t': attempted_at, 'a': attempt, 'e': error}) FILTER (WHERE NOT ok) AS last_error,
+             arg_max_null(error, {'t': attempted_at, 'a': attempt, 'e': error}) FILTER (WHERE NOT ok) AS last_error,
              coalesce(bool_or(coalesce(permanent, false)) FILTER (WHERE NOT ok), false) AS permanent_failure
       FROM a GROUP BY 1)
 SELECT s.message_id, attempts, failures,

@@ -325,7 +325,7 @@ def case_summary_refresh_stream(spark: SparkSession, root: str) -> DataFrame:
 # DuckDB statements of the final results ------------------------------------------------
 
 UPLOAD_VOLUME_STREAM_SQL = r"""
-WITH m AS (SELECT message_id, min(data) AS data FROM upload_messages GROUP BY message_id),
+WITH m AS (SELECT message_id, min({'p': publish_time, 'd': data}).d AS data FROM upload_messages GROUP BY message_id),
 e AS (SELECT message_id, json_extract_string(CASE WHEN json_valid(data) THEN data END, '$.document_id') AS document_id,
              coalesce(json_extract_string(CASE WHEN json_valid(data) THEN data END, '$.document_type'), 'unknown') AS document_type,
              json_extract_string(CASE WHEN json_valid(data) THEN data END, '$.timestamp') AS t,
@@ -338,7 +338,7 @@ FROM v WHERE ts IS NOT NULL GROUP BY ALL
 """
 
 SECURITY_ALERT_STREAM_SQL = """
-WITH e AS (SELECT event_id, min({'t': timestamp, 'y': event_type, 'a': actor, 'i': ip_address}) AS r FROM audit_log GROUP BY event_id),
+WITH e AS (SELECT event_id, min({'y': event_type, 'a': actor, 'i': ip_address, 't': timestamp}) AS r FROM audit_log GROUP BY event_id),
 s AS (SELECT 'mass_export' AS rule, r.a AS subject, r.t AS ts, 100 AS lim FROM e WHERE r.y = 'CASE_EXPORTED' AND r.a IS NOT NULL
       UNION ALL
       SELECT 'ip_velocity', r.i, r.t, 5 FROM e WHERE r.y = 'CASE_CREATED' AND r.i IS NOT NULL),
