@@ -49,14 +49,57 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str
     w.parquet(f"{path}/batch_id={batch_id}")
 
 
+def _compactions(spark: SparkSession, path: str) -> int | None:
+    """Newest batch id folded into a compacted copy of ``path``, if any."""
+    try:
+        done = spark.read.parquet(f"{path}_compacted").select("upto").distinct().collect()
+    except Exception as exc:  # never compacted
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return None
+    return max(r.upto for r in done) if done else None
+
+
+def _batches(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of a keyed batch table: the newest compacted copy plus later batches.
+
+    Both reads filter on partition columns, so older batches and older
+    compactions are never listed or read.
+    """
+    upto = _compactions(spark, path)
+    df = spark.read.parquet(path)
+    if upto is None:
+        return df
+    base = (spark.read.parquet(f"{path}_compacted").filter(F.col("upto") == upto)
+            .drop("upto").withColumn("batch_id", F.lit(upto)))
+    return base.unionByName(df.filter(F.col("batch_id") > upto))
+
+
 def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """The newest batch's row per key (the current state of a keyed table)."""
-    df = spark.read.parquet(path)
+    df = _batches(spark, path)
     cols = [c for c in df.columns if c not in keys and c != "batch_id"]
     return (df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_r"))
             .select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols]))
 
 
+def compact(spark: SparkSession, path: str, keys: list[str]) -> int | None:
+    """Fold all batches so far into ``{path}_compacted/upto={n}``: one row per
+    key. Later reads start from it and skip the folded batches; those folders
+    are left for the storage lifecycle rule. Returns the newest folded batch."""
+    batches = spark.read.parquet(path).select("batch_id").distinct().collect()
+    if not batches:
+        return None
+    upto = max(r.batch_id for r in batches)
+    # Read only batches up to ``upto`` so a batch committed meanwhile is not lost.
+    current = _batches(spark, path).filter(F.col("batch_id") <= upto)
+    cols = [c for c in current.columns if c not in keys and c != "batch_id"]
+    state = (current.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_r"))
+             .select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols]))
+    state.write.mode("overwrite").parquet(f"{path}_compacted/upto={upto}")
+    return upto
+
+
 def run_available(query_builder, spark: SparkSession, purpose: str) -> str:
     """Run a streaming job over everything available now, in a fresh folder
     under the shared checkpoint root; returns that folder."""

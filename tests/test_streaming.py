@@ -94,3 +94,18 @@ def test_registered_stream_jobs_run(spark, sf0001, fn):
 def test_stream_results_match_sql(spark, sf001, fn, sql, key):
     from oracle import assert_same
     assert_same(getattr(jobs, fn)(spark, sf001), sf001, getattr(jobs, sql), key)
+
+
+def test_compaction_keeps_state_and_later_batches(spark, sf001, scratch):
+    from loanlens.streaming.io import compact
+    tmp = os.path.join(scratch, "compact-" + uuid.uuid4().hex)
+    out, ck = f"{tmp}/out", f"{tmp}/checkpoint"
+    _stage(spark, sf001, tmp, ["status_changes"], 0)
+    jobs.start_status_upsert(spark, tmp, out, ck, ONCE).awaitTermination()
+    key = ["entity", "entity_id"]
+    before = _rows(latest_per_key(spark, out, key), key)
+    upto = compact(spark, out, key)
+    assert upto is not None and _rows(latest_per_key(spark, out, key), key) == before
+    _stage(spark, sf001, tmp, ["status_changes"], 1)
+    jobs.start_status_upsert(spark, tmp, out, ck, ONCE).awaitTermination()
+    assert _rows(latest_per_key(spark, out, key), key) == _rows(jobs.status_upsert_batch(spark, sf001), key)
