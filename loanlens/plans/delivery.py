@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions import rules
 from loanlens.functions.jsontext import UPLOAD_EVENT, is_json_object, parse_object
-from loanlens.functions.time import parse_utc_text, utc
+from loanlens.functions.time import parse_utc_text, utc, utc_month
 from loanlens.sources.tables import read_table
 
 MAX_ATTEMPTS = 5
@@ -324,3 +324,36 @@ g AS (SELECT case_id, document_id, min({'p': publish_time, 'm': message_id, 'g':
 SELECT case_id, document_id, r.m AS message_id, r.g AS gcs_uri, r.t AS document_type, deliveries FROM g
 WHERE NOT EXISTS (SELECT 1 FROM extracted_fields f WHERE f.case_id = g.case_id AND f.document_id = g.document_id)
 """
+
+
+def delivery_retry_profile(spark: SparkSession, root: str) -> DataFrame:
+    """How the upload queue recovers from failures: per month of a message's
+    first attempt, messages done on the first try, done after retries, dead
+    letters and still pending, and the mean attempts of those done."""
+    attempts = read_table(spark, root, "delivery_attempts")
+    s = attempt_summary(attempts).join(
+        attempts.groupBy("message_id").agg(F.min("attempted_at").alias("first_at")), "message_id")
+    state = delivery_state(s)
+    done = F.col("_any_ok")
+    return (s.withColumn("state", state).groupBy(utc_month(F.col("first_at")).alias("month"))
+            .agg(F.count(F.lit(1)).alias("messages"),
+                 F.count_if(done & (F.col("failures") == 0)).alias("done_first_try"),
+                 F.count_if(done & (F.col("failures") > 0)).alias("done_after_retry"),
+                 F.count_if(F.col("state") == "dead_letter").alias("dead_letters"),
+                 F.count_if(F.col("state") == "retry").alias("pending_retry"),
+                 F.avg(F.when(done, F.col("attempts"))).alias("mean_attempts_when_done")))
+
+
+DELIVERY_RETRY_PROFILE_SQL = """
+WITH a AS (SELECT DISTINCT * FROM delivery_attempts),
+p AS (SELECT message_id, attempt, bool_or(ok) AS ok FROM a GROUP BY ALL),
+s AS (SELECT message_id, count(*) AS attempts, count(*) FILTER (WHERE NOT ok) AS failures, bool_or(ok) AS any_ok FROM p GROUP BY 1),
+f AS (SELECT message_id, min(attempted_at) AS first_at FROM delivery_attempts GROUP BY 1)
+SELECT CAST(date_trunc('month', timezone('UTC', first_at)) AS DATE) AS month, count(*) AS messages,
+       count(*) FILTER (WHERE any_ok AND failures = 0) AS done_first_try,
+       count(*) FILTER (WHERE any_ok AND failures > 0) AS done_after_retry,
+       count(*) FILTER (WHERE NOT any_ok AND failures >= 5) AS dead_letters,
+       count(*) FILTER (WHERE NOT any_ok AND failures < 5) AS pending_retry,
+       avg(attempts) FILTER (WHERE any_ok) AS mean_attempts_when_done
+FROM s JOIN f USING (message_id) GROUP BY 1
+"""

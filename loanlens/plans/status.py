@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.functions.time import days_between, hours_between, seconds_between, utc
+from loanlens.functions.time import days_between, hours_between, seconds_between, utc, utc_month
 from loanlens.operators import status
 from loanlens.operators.quantiles import percentiles_with_totals
 from loanlens.operators.ranking import global_rank
@@ -269,3 +269,39 @@ SELECT s.entity_id AS document_id, d.case_id, d.document_type, s.ts AS stuck_sin
 FROM s LEFT JOIN d ON d.document_id = s.entity_id LEFT JOIN f ON f.document_id = s.entity_id
 WHERE s.status = 'EXTRACTING' AND (epoch_us(TIMESTAMPTZ '2025-01-01 00:00:00+00') - epoch_us(s.ts)) / 3600e6 > 1
 """
+
+
+def review_turnaround(spark: SparkSession, root: str, sla_hours: float = 24) -> DataFrame:
+    """How fast human review answers: per month in which cases first needed
+    review, how many were answered (a READY_FOR_DECISION write at or after the
+    first NEEDS_REVIEW), the median and 95th-percentile hours to answer and the
+    share answered within ``sla_hours``."""
+    writes = read_table(spark, root, "status_changes").filter(F.col("entity") == "case")
+    first = (writes.filter(F.col("status") == "NEEDS_REVIEW").groupBy("entity_id")
+             .agg(F.min("ts").alias("needed_at")))
+    ready = writes.filter(F.col("status") == "READY_FOR_DECISION").select("entity_id", F.col("ts").alias("ready_ts"))
+    answered = (ready.join(first, "entity_id").filter(F.col("ready_ts") >= F.col("needed_at"))
+                .groupBy("entity_id").agg(F.min("ready_ts").alias("answered_at")))
+    c = first.join(answered, "entity_id", "left").withColumn(
+        "hours", hours_between(F.col("needed_at"), F.col("answered_at"))).withColumn(
+        "month", utc_month(F.col("needed_at")))
+    t = percentiles_with_totals(c, ["month"], "hours", {"p50_hours": 0.5, "p95_hours": 0.95},
+                                sums={"within_sla": F.coalesce((F.col("hours") <= sla_hours).cast("long"), F.lit(0))})
+    return t.select("month", F.col("rows").alias("cases_needing_review"), F.col("values").alias("answered"),
+                    "p50_hours", "p95_hours",
+                    F.try_divide(F.col("within_sla").cast("double"), F.col("values")).alias("within_sla_share"))
+
+
+REVIEW_TURNAROUND_SQL = """
+WITH w AS (SELECT * FROM status_changes WHERE entity = 'case'),
+f AS (SELECT entity_id, min(ts) AS needed_at FROM w WHERE status = 'NEEDS_REVIEW' GROUP BY 1),
+a AS (SELECT w.entity_id, min(w.ts) AS answered_at FROM w JOIN f USING (entity_id)
+      WHERE w.status = 'READY_FOR_DECISION' AND w.ts >= f.needed_at GROUP BY 1),
+c AS (SELECT CAST(date_trunc('month', timezone('UTC', f.needed_at)) AS DATE) AS month,
+             (epoch_us(a.answered_at) - epoch_us(f.needed_at)) / 3600e6 AS hours
+      FROM f LEFT JOIN a USING (entity_id))
+SELECT month, count(*) AS cases_needing_review, count(hours) AS answered,
+       quantile_cont(hours, 0.5) AS p50_hours, quantile_cont(hours, 0.95) AS p95_hours,
+       count(*) FILTER (WHERE hours <= 24) / nullif(count(hours), 0) AS within_sla_share
+FROM c GROUP BY month
+"""

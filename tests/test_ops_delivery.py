@@ -21,3 +21,7 @@ CASES = [
 def test_ops_job_matches_sql(spark, sf001, mod, name, key):
     df = getattr(mod, name)(spark, sf001)
     assert_same(df, sf001, getattr(mod, name.upper() + "_SQL"), key)
+
+
+def test_delivery_retry_profile_matches_sql(spark, sf001):
+    assert_same(delivery.delivery_retry_profile(spark, sf001), sf001, delivery.DELIVERY_RETRY_PROFILE_SQL, ["month"])

@@ -38,3 +38,7 @@ def test_decisions_become_latest_status(spark, sf001):
     assert rejects.count() == 2
     latest = latest_writes(changes.unionByName(writes), "case").filter(F.col("entity_id") == "CU-2023-00001")
     assert latest.first().status == "APPROVED"
+
+
+def test_review_turnaround_matches_sql(spark, sf001):
+    assert_same(plans.review_turnaround(spark, sf001), sf001, plans.REVIEW_TURNAROUND_SQL, ["month"])
