@@ -85,3 +85,14 @@ def as_date(value: str | dt.date) -> dt.date:
     if isinstance(value, dt.date):
         return value
     return dt.date.fromisoformat(str(value))
+
+
+# Writer and to_json options that render timestamps as ISO-8601 in UTC,
+# whatever the session time zone.
+ISO_UTC_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
+
+def iso_utc_text(ts: Column) -> Column:
+    """A timestamp as ISO-8601 text in UTC with a 'Z' suffix, independent of the session zone."""
+    return F.to_json(F.struct(ts.alias("t")), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'",
+                                               "timeZone": "UTC"}).substr(7, 27)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.functions.time import utc
+from loanlens.functions.time import ISO_UTC_OPTIONS, iso_utc_text, utc
 from loanlens.operators import corrections
 from loanlens.operators.audit import AUDIT_COLUMNS
 from loanlens.operators.intake import (file_extension, first_per_key, hex_id, number_cases, unique_hex_ids,
@@ -184,7 +184,7 @@ def document_intake(spark: SparkSession, root: str, bucket: str = DEFAULT_BUCKET
 
 def upload_events(docs: DataFrame) -> DataFrame:
     """One upload event (JSON text) per new document, as the extraction worker consumes it."""
-    ts = F.date_format(F.col("uploaded_at"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    ts = iso_utc_text(F.col("uploaded_at"))
     data = F.to_json(F.struct("case_id", "document_id", "gcs_uri", "document_type", ts.alias("timestamp"),
                               hex_id("req-", 8, F.col("document_id")).alias("correlation_id")))
     return docs.select(F.col("uploaded_at").alias("publish_time"), data.alias("data"))
@@ -205,7 +205,8 @@ def run_document_intake(spark: SparkSession, root: str, out: str, batch_id: str,
                           "uploaded_at", F.lit("UPLOADED").alias("status"), "file_hash_sha256")
     files = new.select("request_id", "gcs_uri", "mime_type").join(
         uploads.select("request_id", "content"), "request_id").drop("request_id")
-    payload = F.to_json(F.struct(*[F.col(c) for c in doc_rows.columns]), {"ignoreNullFields": "false"})
+    payload = F.to_json(F.struct(*[F.col(c) for c in doc_rows.columns]),
+                        {"ignoreNullFields": "false", **ISO_UTC_OPTIONS})
     audit = audit_events(new.withColumn("status", F.lit("UPLOADED")), "DOCUMENT_UPLOADED", F.lit("system"),
                          payload, F.col("uploaded_at"), F.col("document_id"))
     _write_batch(doc_rows, out, "documents", batch_id)

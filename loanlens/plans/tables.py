@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens import schemas
-from loanlens.functions.time import as_date, utc, utc_date
+from loanlens.functions.time import ISO_UTC_OPTIONS, as_date, utc, utc_date
 from loanlens.sources import writers
 from loanlens.sources.tables import read_day_range, read_table, required_violation
 
@@ -127,7 +127,7 @@ WHERE timestamp >= TIMESTAMPTZ '2024-06-01 00:00:00+00' AND timestamp < TIMESTAM
   AND event_id IS NOT NULL AND event_type IS NOT NULL AND actor IS NOT NULL
 """
 
-_JSON_OPTS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+_JSON_OPTS = {"ignoreNullFields": "false", **ISO_UTC_OPTIONS}
 
 LOOKUP_SOURCES = (("loan_cases", "case_id", "created_at"), ("case_documents", "document_id", "uploaded_at"),
                   ("extracted_fields", "extraction_id", "extracted_at"), ("case_reviews", "request_id", "received_at"),

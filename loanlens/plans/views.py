@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions import rules
+from loanlens.functions.time import ISO_UTC_OPTIONS
 from loanlens.operators import checklist, status
 from loanlens.operators.audit import AUDIT_COLUMNS
 from loanlens.plans.extraction import document_summary_frame
@@ -85,13 +86,14 @@ def export_cases(spark: SparkSession, root: str, out_dir: str, audit_dir: str, f
     at = exported_at or dt.datetime.now(dt.timezone.utc)
     recs = case_export(spark, root)
     if fmt == "json":
-        recs.write.mode("errorifexists").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(out_dir)
+        recs.write.mode("errorifexists").options(**ISO_UTC_OPTIONS).json(out_dir)
     elif fmt == "xml":
         flat = recs.withColumn("field_values", F.to_json("field_values"))
-        flat.write.mode("errorifexists").option("rowTag", "case").option("rootTag", "cases").xml(out_dir)
+        (flat.write.mode("errorifexists").options(**ISO_UTC_OPTIONS).option("rowTag", "case")
+         .option("rootTag", "cases").xml(out_dir))
     else:
         flat = recs.withColumn("field_values", F.to_json("field_values"))
-        flat.write.mode("errorifexists").option("header", True).csv(out_dir)
+        flat.write.mode("errorifexists").options(**ISO_UTC_OPTIONS).option("header", True).csv(out_dir)
     events = recs.select(
         F.sha2(F.concat_ws("|", F.lit("CASE_EXPORTED"), F.col("case_id"), F.lit(at.isoformat())), 256)
         .substr(1, 32).alias("event_id"),

@@ -48,3 +48,16 @@ def test_clock_numbering_scheme(spark):
     from loanlens.operators.intake import number_cases
     row = number_cases(created, cases, "clock").first()
     assert row.case_id == "CU-2024-12345"
+
+
+def test_timestamp_text_is_utc_under_any_session_zone(spark):
+    from loanlens.functions.time import iso_utc_text, utc_date
+    prev = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        row = spark.sql("SELECT TIMESTAMP'2024-07-05 00:54:41.990769Z' AS t").select(
+            iso_utc_text(F.col("t")).alias("s"), utc_date(F.col("t")).alias("d")).first()
+        assert row.s == "2024-07-05T00:54:41.990769Z"
+        assert str(row.d) == "2024-07-05"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", prev)

@@ -49,3 +49,13 @@ def test_apply_retention_writes_kept_rows_only(spark, sf001, scratch):
     split = {r.table_name: r for r in tables.retention_split(spark, sf001, at).collect()}
     for name, r in split.items():
         assert spark.read.parquet(f"{out}/{name}").count() == r.kept_rows
+
+
+def test_append_checked_rejects_required_nulls(spark, odd_dir, scratch):
+    out = os.path.join(scratch, "audit_append")
+    audit = read_table(spark, odd_dir, "audit_log")
+    rejects = writers.append_checked(audit, out, "audit_log")
+    written = spark.read.parquet(out)
+    assert written.count() + rejects.count() == audit.count()
+    assert written.filter(F.col("event_id").isNull() | F.col("actor").isNull() | F.col("timestamp").isNull()
+                          | F.col("event_type").isNull()).count() == 0
