@@ -12,11 +12,6 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
 
 
-def has_key(text: Column, key: str) -> Column:
-    """The object has ``key`` (with any value, null included)."""
-    return F.coalesce(F.array_contains(F.json_object_keys(text), F.lit(key)), F.lit(False))
-
-
 def parse_object(text: Column, schema: T.StructType) -> Column:
     """``from_json`` that yields null unless the text is a JSON object."""
     return F.when(is_json_object(text), F.from_json(text, schema))

@@ -19,10 +19,6 @@ MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 
-def _floor_div(micros: Column, unit: int) -> Column:
-    return (micros - F.pmod(micros, F.lit(unit))) / F.lit(unit)
-
-
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of a timestamp."""
     m = F.unix_micros(ts)

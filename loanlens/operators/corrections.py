@@ -31,10 +31,6 @@ def correction_elements(reviews: DataFrame, valid_only: bool = True) -> DataFram
     return el
 
 
-def _latest(order_payload: Column) -> Column:
-    return F.max(order_payload)
-
-
 def _payload() -> Column:
     # Ordering fields first: max() of the struct is the latest element.
     return F.struct(F.col("received_at"), F.col("request_id"), F.col("position"),
@@ -44,13 +40,13 @@ def _payload() -> Column:
 
 def latest_by_extraction(elements: DataFrame) -> DataFrame:
     return (elements.filter(F.col("extraction_id").isNotNull())
-            .groupBy("extraction_id").agg(_latest(_payload()).alias("_by_id")))
+            .groupBy("extraction_id").agg(F.max(_payload()).alias("_by_id")))
 
 
 def latest_by_document_field(elements: DataFrame) -> DataFrame:
     return (elements.filter(F.col("extraction_id").isNull() & F.col("review_document_id").isNotNull())
             .groupBy(F.col("review_document_id").alias("document_id"), "field_name")
-            .agg(_latest(_payload()).alias("_by_df")))
+            .agg(F.max(_payload()).alias("_by_df")))
 
 
 def with_corrections(fields: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -108,14 +108,15 @@ def attempt_summary(attempts: DataFrame) -> DataFrame:
         .withColumn("failures", F.col("attempts") - F.col("_ok_attempts"))
 
 
-def delivery_state(summary: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Column:
+def delivery_state(max_attempts: int = MAX_ATTEMPTS) -> Column:
+    """done / dead_letter / retry from the columns of :func:`attempt_summary`."""
     return (F.when(F.col("_any_ok"), F.lit("done"))
             .when(F.col("failures") >= max_attempts, F.lit("dead_letter"))
             .otherwise(F.lit("retry")))
 
 
 def delivery_outcomes_frame(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    s = attempt_summary(attempts).withColumn("state", delivery_state(None, max_attempts))
+    s = attempt_summary(attempts).withColumn("state", delivery_state(max_attempts))
     wait = F.least(F.lit(MAX_BACKOFF_S).cast("double"),
                    F.lit(FIRST_BACKOFF_S) * F.pow(F.lit(2.0), F.col("failures") - 1))
     nxt = F.when(F.col("state") == "retry",
@@ -333,7 +334,7 @@ def delivery_retry_profile(spark: SparkSession, root: str) -> DataFrame:
     attempts = read_table(spark, root, "delivery_attempts")
     s = attempt_summary(attempts).join(
         attempts.groupBy("message_id").agg(F.min("attempted_at").alias("first_at")), "message_id")
-    state = delivery_state(s)
+    state = delivery_state()
     done = F.col("_any_ok")
     return (s.withColumn("state", state).groupBy(utc_month(F.col("first_at")).alias("month"))
             .agg(F.count(F.lit(1)).alias("messages"),

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import SparkSession
 
 # Settings for a cluster session. Adaptive execution re-plans joins from
@@ -47,12 +44,3 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
-
-
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder below the checkpoint root for one run of one job."""
-    return f"{checkpoint_root(spark)}/{purpose}/{uuid.uuid4().hex}"
-
-
-def env_or(name: str, default: str) -> str:
-    return os.environ.get(name, default)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanlens import schemas
-from loanlens.functions.time import utc_date
 
 
 def table_path(root: str, name: str) -> str:
@@ -25,10 +24,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, root, n) for n in names]
-
-
 def required_violation(name: str) -> Column:
     """True where a REQUIRED column of table ``name`` is null."""
     cols = schemas.REQUIRED[name]
@@ -62,10 +57,6 @@ def read_day_range(spark: SparkSession, root: str, name: str,
     return df.filter((F.col(col) >= F.lit(lo)) & (F.col(col) < F.lit(hi)))
 
 
-def with_day(df: DataFrame, time_col: str, day_col: str = "day") -> DataFrame:
-    return df.withColumn(day_col, utc_date(F.col(time_col)))
-
-
 def read_day_partitions(spark: SparkSession, path: str, name: str, start: dt.date | str, end: dt.date | str,
                         day_col: str = "day") -> DataFrame:
     """Days [start, end] of a table in the day-partitioned layout written by
