@@ -43,13 +43,14 @@ def is_test_row() -> F.Column:
 
 
 def correction_pipeline() -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
+    # One indexer for all categorical columns: a single pass over the training rows.
+    idx = StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_i" for c in CATEGORICAL], handleInvalid="keep")
     ohe = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL], outputCols=[f"{c}_v" for c in CATEGORICAL],
                         handleInvalid="keep")
     vec = VectorAssembler(inputCols=["conf", "conf_missing", "page", *[f"{c}_v" for c in CATEGORICAL]],
                           outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=30, tol=1e-6)
-    return Pipeline(stages=[*idx, ohe, vec, lr])
+    return Pipeline(stages=[idx, ohe, vec, lr])
 
 
 def correction_risk_model(spark: SparkSession, root: str) -> DataFrame:
