@@ -60,7 +60,7 @@ def _compactions(spark: SparkSession, path: str) -> int | None:
     return max(r.upto for r in done) if done else None
 
 
-def _batches(spark: SparkSession, path: str) -> DataFrame:
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """Rows of a keyed batch table: the newest compacted copy plus later batches.
 
     Both reads filter on partition columns, so older batches and older
@@ -77,7 +77,7 @@ def _batches(spark: SparkSession, path: str) -> DataFrame:
 
 def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """The newest batch's row per key (the current state of a keyed table)."""
-    df = _batches(spark, path)
+    df = read_batches(spark, path)
     cols = [c for c in df.columns if c not in keys and c != "batch_id"]
     return (df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_r"))
             .select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols]))
@@ -92,7 +92,7 @@ def compact(spark: SparkSession, path: str, keys: list[str]) -> int | None:
         return None
     upto = max(r.batch_id for r in batches)
     # Read only batches up to ``upto`` so a batch committed meanwhile is not lost.
-    current = _batches(spark, path).filter(F.col("batch_id") <= upto)
+    current = read_batches(spark, path).filter(F.col("batch_id") <= upto)
     cols = [c for c in current.columns if c not in keys and c != "batch_id"]
     state = (current.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_r"))
              .select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols]))

@@ -22,7 +22,8 @@ from loanlens.functions.time import parse_utc_text, utc_date
 from loanlens.operators import scoring, status
 from loanlens.plans import delivery, extraction
 from loanlens.plans.audit import distinct_events
-from loanlens.streaming.io import has_checkpoint_root, latest_per_key, read_stream, run_available, write_batch
+from loanlens.streaming.io import has_checkpoint_root, latest_per_key, read_batches, read_stream, run_available, \
+    write_batch
 from loanlens.sources.tables import read_table
 
 THRESHOLD = Decimal("0.85")
@@ -295,7 +296,9 @@ def start_case_summary_refresh(spark: SparkSession, root: str, out: str, checkpo
         batch.unpersist()
         if not dates:
             return
-        hist = sp.read.parquet(f"{out}/case_state").filter(F.col("date").isin(dates) & (F.col("batch_id") <= batch_id))
+        # Compacted state (if any) plus later batches, never batches after this one.
+        hist = read_batches(sp, f"{out}/case_state").filter(F.col("date").isin(dates)
+                                                            & (F.col("batch_id") <= batch_id))
         cur = (hist.groupBy("case_id").agg(F.max_by(F.struct("_case", "_write"), F.col("batch_id")).alias("_s"))
                .select("case_id", "_s._case", "_s._write"))
         prev = sp.conf.get("spark.sql.sources.partitionOverwriteMode")

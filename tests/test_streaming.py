@@ -109,3 +109,18 @@ def test_compaction_keeps_state_and_later_batches(spark, sf001, scratch):
     _stage(spark, sf001, tmp, ["status_changes"], 1)
     jobs.start_status_upsert(spark, tmp, out, ck, ONCE).awaitTermination()
     assert _rows(latest_per_key(spark, out, key), key) == _rows(jobs.status_upsert_batch(spark, sf001), key)
+
+
+def test_case_summary_continues_after_compacting_state(spark, sf001, scratch):
+    from loanlens.streaming.io import compact
+    tmp = os.path.join(scratch, "summary-compact-" + uuid.uuid4().hex)
+    out, ck = f"{tmp}/out", f"{tmp}/checkpoint"
+    names = ["loan_cases", "status_changes"]
+    _stage(spark, sf001, tmp, names, 0)
+    jobs.start_case_summary_refresh(spark, tmp, out, ck, ONCE).awaitTermination()
+    assert compact(spark, f"{out}/case_state", ["case_id"]) is not None
+    _stage(spark, sf001, tmp, names, 1)
+    jobs.start_case_summary_refresh(spark, tmp, out, ck, ONCE).awaitTermination()
+    key = ["date", "status", "loan_type"]
+    got = spark.read.parquet(f"{out}/summary").select("date", "status", "loan_type", "case_count", "avg_loan_amount")
+    assert _rows(got, key) == _rows(jobs.case_summary_batch(spark, sf001), key)
