@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanlens.functions import rules
 from loanlens.functions.jsontext import UPLOAD_EVENT, is_json_object, parse_object
 from loanlens.functions.time import parse_utc_text, utc, utc_month
-from loanlens.sources.tables import read_table
+from loanlens.sources.tables import other_batches, read_table
 
 MAX_ATTEMPTS = 5
 MAX_BACKOFF_S = 600
@@ -183,13 +183,7 @@ def dead_letter_replay(spark: SparkSession, root: str, limit: int = 100) -> Data
 
 
 def _earlier(spark: SparkSession, path: str, batch_id: str) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-    except Exception as exc:  # nothing written yet
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return None
-    return df.filter(F.col("batch") != F.lit(batch_id)).drop("batch")
+    return other_batches(spark, path, "batch", batch_id)
 
 
 def run_delivery_outcomes(spark: SparkSession, root: str, out: str, batch_id: str) -> DataFrame:

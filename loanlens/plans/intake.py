@@ -17,7 +17,7 @@ from loanlens.operators import corrections
 from loanlens.operators.audit import AUDIT_COLUMNS
 from loanlens.operators.intake import (file_extension, first_per_key, hex_id, number_cases, unique_hex_ids,
                                        validate_case_requests)
-from loanlens.sources.tables import read_table
+from loanlens.sources.tables import other_batches, read_table
 
 DEFAULT_BUCKET = "loan-intake-docs-x91q"
 CASE_RESULT_COLUMNS = ("request_id", "outcome", "error", "case_id", "member_id", "loan_type", "loan_amount",
@@ -75,15 +75,7 @@ def audit_events(df: DataFrame, event_type: str, actor: F.Column, payload: F.Col
 
 
 def _earlier_batches(spark: SparkSession, out: str, table: str, batch_id: str) -> DataFrame | None:
-    """Rows written by other batches (the current batch's folder is pruned, never
-    read, because the current run overwrites it)."""
-    try:
-        df = spark.read.parquet(f"{out}/{table}")
-    except Exception as exc:  # nothing written yet
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return None
-    return df.filter(F.col("batch") != F.lit(batch_id)).drop("batch")
+    return other_batches(spark, f"{out}/{table}", "batch", batch_id)
 
 
 def _unanswered(spark: SparkSession, requests: DataFrame, out: str, table: str, batch_id: str) -> DataFrame:

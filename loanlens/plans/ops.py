@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loanlens.functions.jsontext import WAREHOUSE_JOB, parse_object
 from loanlens.functions.time import MICROS_PER_HOUR, floor_time, parse_utc_text, utc, utc_date, utc_month
 from loanlens.operators.quantiles import percentiles_with_totals
-from loanlens.sources.tables import read_table
+from loanlens.sources.tables import read_if_exists, read_table
 
 # Runbook alert levels: server error rate above which a service is Critical,
 # and p95 latency in seconds above which it is Warning.
@@ -203,12 +203,9 @@ def archive_access_logs(spark: SparkSession, root: str, archive_dir: str) -> Dat
     appended.
     """
     rows = access_log_archive(spark, root)
-    try:
-        existing = spark.read.parquet(archive_dir).select("entry_id", "archive_day")
-        rows = rows.join(existing, ["entry_id", "archive_day"], "left_anti")
-    except Exception as exc:  # first run: no archive yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
+    existing = read_if_exists(spark, archive_dir)
+    if existing is not None:
+        rows = rows.join(existing.select("entry_id", "archive_day"), ["entry_id", "archive_day"], "left_anti")
     rows = rows.cache()
     rows.write.mode("append").partitionBy("archive_day").parquet(archive_dir)
     return rows

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,3 +68,22 @@ def read_day_partitions(spark: SparkSession, path: str, name: str, start: dt.dat
     schema = T.StructType(schemas.SCHEMAS[name].fields + [T.StructField(day_col, T.DateType())])
     df = spark.read.schema(schema).parquet(path)
     return df.filter((F.col(day_col) >= F.lit(start)) & (F.col(day_col) <= F.lit(end)))
+
+
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet folder written by an earlier run, or None when nothing is there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def other_batches(spark: SparkSession, path: str, batch_col: str, batch_id) -> DataFrame | None:
+    """Rows written by batches other than ``batch_id``. The current batch's
+    folder is pruned, never read, because the current run overwrites it."""
+    df = read_if_exists(spark, path)
+    if df is None:
+        return None
+    return df.filter(F.col(batch_col) != F.lit(batch_id)).drop(batch_col)

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from loanlens import schemas
 from loanlens.functions.time import utc_date
-from loanlens.sources.tables import read_table, required_violation
+from loanlens.sources.tables import read_if_exists, read_table, required_violation
 
 CLUSTER_KEYS: dict[str, tuple[str, ...]] = {
     "loan_cases": ("status", "loan_type"),
@@ -108,11 +108,8 @@ def take_snapshot(spark: SparkSession, root: str, snap_root: str, snapshot_date:
 
 def expired_dates(spark: SparkSession, snap_root: str, name: str) -> set[dt.date]:
     """Snapshot dates recorded as expired for one table."""
-    try:
-        df = spark.read.parquet(f"{snap_root}/_expired")
-    except Exception as exc:  # nothing expired yet
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
+    df = read_if_exists(spark, f"{snap_root}/_expired")
+    if df is None:
         return set()
     return {r.snapshot_date for r in df.filter(F.col("table_name") == name).select("snapshot_date").collect()}
 

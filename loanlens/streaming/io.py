@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from loanlens import schemas
 from loanlens.session import checkpoint_root
+from loanlens.sources.tables import read_if_exists
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -51,12 +52,10 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str
 
 def _compactions(spark: SparkSession, path: str) -> int | None:
     """Newest batch id folded into a compacted copy of ``path``, if any."""
-    try:
-        done = spark.read.parquet(f"{path}_compacted").select("upto").distinct().collect()
-    except Exception as exc:  # never compacted
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
+    df = read_if_exists(spark, f"{path}_compacted")
+    if df is None:
         return None
+    done = df.select("upto").distinct().collect()
     return max(r.upto for r in done) if done else None
 
 

@@ -19,19 +19,14 @@ from loanlens.operators import scoring
 from loanlens.operators.extractor import Extractor, build_field_rows, extract_entities, flatten_entities, \
     text_label_extractor
 from loanlens.plans.delivery import parse_events
+from loanlens.sources.tables import other_batches
 from loanlens.streaming.io import read_stream, write_batch
 
 DEFAULT_PROCESSORS = {"identity": "processors/identity", "form": "processors/form"}
 
 
 def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-    except Exception as exc:  # nothing written yet
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return None
-    return df.filter(F.col("batch_id") != batch_id).drop("batch_id")
+    return other_batches(spark, path, "batch_id", batch_id)
 
 
 def plan_batch(events: DataFrame, files: DataFrame, done: DataFrame, batch_id: int,
