@@ -59,3 +59,15 @@ def test_exact_percentiles_match_percentile(spark):
     assert g.keys() == e.keys()
     for k in e:
         assert all(abs(a - b) < 1e-9 for a, b in zip(g[k], e[k])), (k, g[k], e[k])
+
+
+def test_global_rank_is_dense_and_ordered_on_skewed_input(spark):
+    from loanlens.operators.ranking import global_rank
+    df = _skewed(spark).withColumn("id", F.monotonically_increasing_id())
+    ranked = global_rank(df, [F.col("k").asc_nulls_last(), F.col("v").desc(), F.col("id").asc()], "r",
+                         partitions=16).collect()
+    n = len(ranked)
+    assert sorted(r.r for r in ranked) == list(range(1, n + 1))
+    by_rank = [r for r in sorted(ranked, key=lambda r: r.r)]
+    keys = [((r.k is None, r.k or ""), -r.v, r.id) for r in by_rank]
+    assert keys == sorted(keys)
