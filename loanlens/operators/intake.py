@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from loanlens.functions.jsontext import is_json_object
 from loanlens.functions.time import utc_date
 from loanlens.operators.ranking import global_rank
+from loanlens.session import reuse
 
 REQUIRED_CASE_KEYS = ("member_id", "loan_type", "loan_amount")
 
@@ -121,21 +122,28 @@ def hex_id(prefix: str, length: int, *parts: Column) -> Column:
 
 def unique_hex_ids(rows: DataFrame, taken: DataFrame, key: str, prefix: str, length: int,
                    out: str, max_rounds: int = 8) -> DataFrame:
-    """Adds ``out``: a hashed id of ``key`` that clashes neither with ``taken``
-    (column ``out``) nor within ``rows``. A clash re-hashes with a round
-    number; clashes are rare, so later rounds touch only a handful of rows."""
+    """Adds ``out``: a hashed id of ``key`` (unique per row) that clashes neither
+    with ``taken`` (column ``out``) nor within ``rows``. A clash re-hashes with
+    a round number. Each round flags its clashes in one pass (a semi join with
+    the taken ids and a count per id) and is materialised once, so the rounds
+    never re-read the taken ids; clashes are rare, so later rounds are tiny."""
+    taken_ids = taken.select(out)
     result = None
     pending = rows
     for salt in range(max_rounds):
         cand = pending.withColumn(out, hex_id(prefix, length, F.col(key), F.lit(str(salt))))
-        dup_in_batch = cand.groupBy(out).agg(F.count(F.lit(1)).alias("_c")).filter(F.col("_c") > 1).select(out)
-        bad = cand.join(taken.select(out), out, "left_semi").unionByName(cand.join(dup_in_batch, out, "left_semi"))
-        good = cand.join(bad.select(key).distinct(), key, "left_anti")
+        in_batch = cand.groupBy(out).agg(F.count(F.lit(1)).alias("_c"))
+        hits = cand.select(out).join(taken_ids, out, "left_semi").distinct().withColumn("_t", F.lit(True))
+        flagged = (cand.join(in_batch, out).join(hits, out, "left")
+                   .withColumn("_clash", (F.col("_c") > 1) | F.col("_t").isNotNull()).drop("_c", "_t"))
+        flagged = reuse(flagged)
+        good = flagged.filter(~F.col("_clash")).drop("_clash")
         result = good if result is None else result.unionByName(good)
+        bad = flagged.filter(F.col("_clash"))
         if bad.limit(1).count() == 0:
             return result
-        taken = taken.select(out).unionByName(good.select(out))
-        pending = bad.drop(out).distinct()
+        taken_ids = taken_ids.unionByName(good.select(out))
+        pending = bad.drop(out, "_clash")
     raise RuntimeError(f"could not find free ids for {key} after {max_rounds} rounds")
 
 

@@ -17,6 +17,7 @@ from loanlens.operators import corrections
 from loanlens.operators.audit import AUDIT_COLUMNS
 from loanlens.operators.intake import (file_extension, first_per_key, hex_id, number_cases, unique_hex_ids,
                                        validate_case_requests)
+from loanlens.session import reuse
 from loanlens.sources.tables import other_batches, read_table
 
 DEFAULT_BUCKET = "loan-intake-docs-x91q"
@@ -28,7 +29,7 @@ def case_intake_frame(requests: DataFrame, cases: DataFrame) -> DataFrame:
     """Outcome per create-case request: rejected (with error), duplicate (the
     first accepted request's case id for the same idempotency key) or created
     (a new sequential case id)."""
-    v = validate_case_requests(requests)
+    v = reuse(validate_case_requests(requests).drop("body"))
     ok = v.filter(F.col("error").isNull())
     ok = first_per_key(ok, "idempotency_key", ["received_at", "request_id"], "_first_request")
     is_first = F.col("_first_request").isNull() | (F.col("_first_request") == F.col("request_id"))
@@ -40,14 +41,15 @@ def case_intake_frame(requests: DataFrame, cases: DataFrame) -> DataFrame:
     accepted = accepted.withColumn("status", F.lit("SUBMITTED")).withColumn("created_at", F.col("received_at"))
     rejected = v.filter(F.col("error").isNotNull()).select(
         "request_id", F.lit("rejected").alias("outcome"), "error", "received_at", "forwarded_for", "remote_addr",
+        "user_agent",
         *[F.lit(None).cast(t).alias(c) for c, t in (("case_id", "string"), ("member_id", "string"),
                                                      ("loan_type", "string"), ("loan_amount", "decimal(38,9)"),
                                                      ("status", "string"), ("created_at", "timestamp"),
                                                      ("source_channel", "string"), ("member_contact_email", "string"),
                                                      ("member_contact_phone", "string"), ("metadata", "string"),
                                                      ("idempotency_key", "string"))])
-    keep = list(CASE_RESULT_COLUMNS) + ["received_at", "forwarded_for", "remote_addr", "member_contact_email",
-                                        "member_contact_phone", "metadata", "idempotency_key"]
+    keep = list(CASE_RESULT_COLUMNS) + ["received_at", "forwarded_for", "remote_addr", "user_agent",
+                                        "member_contact_email", "member_contact_phone", "metadata", "idempotency_key"]
     return accepted.select(*keep).unionByName(rejected.select(*keep))
 
 
@@ -133,7 +135,7 @@ def document_intake_frame(uploads: DataFrame, cases: DataFrame, documents: DataF
     error = (F.when(F.col("file_hash_sha256").isNull(), F.lit("No file provided"))
              .when(F.col("_known").isNull(),
                    F.concat(F.lit("Case not found: "), F.coalesce(F.col("case_id"), F.lit("None")))))
-    u = u.withColumn("error", error)
+    u = reuse(u.withColumn("error", error))
     ok = u.filter(F.col("error").isNull())
     stored = (documents.filter(F.col("file_hash_sha256").isNotNull())
               .groupBy("case_id", "file_hash_sha256").agg(F.min("document_id").alias("_stored_id")))
@@ -334,9 +336,9 @@ def register_uri_documents(refs: DataFrame, cases: DataFrame, documents: DataFra
     rest = F.when(F.col("gcs_uri").startswith("gs://"), F.substring(F.col("gcs_uri"), 6, 1 << 30))
     slash = F.instr(rest, "/")
     uri_ok = F.coalesce((slash > 0) & (F.length(F.substring(rest, slash + 1, 1 << 30)) > 0), F.lit(False))
-    r = r.withColumn("error", F.when(F.col("_known").isNull(),
-                                     F.concat(F.lit("Case not found: "), F.coalesce("case_id", F.lit("None"))))
-                     .when(~uri_ok, F.concat(F.lit("Invalid URI: "), F.coalesce("gcs_uri", F.lit("None")))))
+    r = reuse(r.withColumn("error", F.when(F.col("_known").isNull(),
+                                           F.concat(F.lit("Case not found: "), F.coalesce("case_id", F.lit("None"))))
+                           .when(~uri_ok, F.concat(F.lit("Invalid URI: "), F.coalesce("gcs_uri", F.lit("None"))))))
     existing = documents.groupBy("case_id", "gcs_uri").agg(F.min("document_id").alias("_existing"))
     ok = r.filter(F.col("error").isNull()).join(existing, ["case_id", "gcs_uri"], "left")
     dup = ok.filter(F.col("_existing").isNotNull()).withColumn("document_id", F.col("_existing")) \

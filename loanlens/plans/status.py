@@ -14,6 +14,7 @@ from loanlens.operators import status
 from loanlens.operators.quantiles import percentiles_with_totals
 from loanlens.operators.ranking import global_rank
 from loanlens.operators.sequence import neighbours
+from loanlens.session import reuse
 from loanlens.sources.tables import read_table
 
 _LATEST_DOC = """
@@ -276,7 +277,9 @@ def review_turnaround(spark: SparkSession, root: str, sla_hours: float = 24) ->
     review, how many were answered (a READY_FOR_DECISION write at or after the
     first NEEDS_REVIEW), the median and 95th-percentile hours to answer and the
     share answered within ``sla_hours``."""
-    writes = read_table(spark, root, "status_changes").filter(F.col("entity") == "case")
+    writes = reuse(read_table(spark, root, "status_changes")
+                   .filter((F.col("entity") == "case") & F.col("status").isin("NEEDS_REVIEW", "READY_FOR_DECISION"))
+                   .select("entity_id", "status", "ts"))
     first = (writes.filter(F.col("status") == "NEEDS_REVIEW").groupBy("entity_id")
              .agg(F.min("ts").alias("needed_at")))
     ready = writes.filter(F.col("status") == "READY_FOR_DECISION").select("entity_id", F.col("ts").alias("ready_ts"))

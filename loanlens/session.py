@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings for a cluster session. Adaptive execution re-plans joins from
 # measured sizes (broadcasting only sides that turned out small), splits
@@ -44,3 +45,23 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once when a plan reads it in several branches.
+
+    The optimizer pushes different filters and projections into each branch,
+    so branches of one DataFrame do not share their scan. With
+    ``spark.checkpoint.dir`` set, ``df`` is checkpointed there (eagerly): later
+    branches read the saved copy, and a lost executor costs no recomputation.
+    Without it, ``df`` is cached eagerly instead. Callers pass small,
+    already-projected rows (no file bytes or request bodies).
+    """
+    spark = df.sparkSession
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        spark.sparkContext.setCheckpointDir(root)
+        return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept

@@ -82,3 +82,15 @@ def test_review_intake_writes(spark, sf001, scratch, batch):
     assert receipts.filter(~F.col("review_id").rlike("^rev-[0-9a-f]{8}$")).count() == 0
     corr = spark.read.parquet(f"{out}/field_corrections")
     assert corr.count() == intake.review_intake(spark, sf001).count()
+
+
+def test_unique_ids_rehash_clashes(spark):
+    from loanlens.operators.intake import hex_id, unique_hex_ids
+    rows = spark.createDataFrame([(f"r{i}",) for i in range(50)], "k string")
+    # made-up stored ids: the first-round ids of r0..r9 are already taken
+    taken = rows.filter(F.col("k").isin(*[f"r{i}" for i in range(10)])).select(
+        hex_id("doc-", 3, F.col("k"), F.lit("0")).alias("document_id"))
+    out = unique_hex_ids(rows, taken, "k", "doc-", 3, "document_id").collect()
+    ids = [r.document_id for r in out]
+    assert len(out) == 50 and len(set(ids)) == 50
+    assert not set(ids) & {r.document_id for r in taken.collect()}
