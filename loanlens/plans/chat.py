@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions import messages as msg
 from loanlens.functions.rules import display_name
-from loanlens.plans.checklist import _required_sql, document_checklist
+from loanlens.plans.checklist import required_documents_sql, document_checklist
 from loanlens.sources.tables import read_table
 
 # Application numbers: 'CU-', four digits, '-', five or more digits (case-sensitive).
@@ -55,7 +55,7 @@ s AS (SELECT DISTINCT ON (entity_id) entity_id, status FROM status_changes WHERE
       ORDER BY entity_id, ts DESC, seq DESC, status DESC),
 r AS (SELECT case_id, list_sort(list_distinct(list(document_type))) AS received FROM case_documents GROUP BY case_id),
 j AS (SELECT c.case_id, coalesce(s.status, c.status) AS status, coalesce(r.received, []::VARCHAR[]) AS received,
-             {_required_sql('chat')} AS req
+             {required_documents_sql('chat')} AS req
       FROM c LEFT JOIN s ON s.entity_id = c.case_id LEFT JOIN r ON r.case_id = c.case_id),
 k AS (SELECT case_id, status, received, list_filter(req, lambda x: NOT list_contains(received, x)) AS missing FROM j),
 msg AS (SELECT case_id, status, len(missing) > 0 AS has_missing_docs,

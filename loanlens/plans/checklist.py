@@ -25,7 +25,7 @@ def document_checklist(spark: SparkSession, root: str, rules_name: str = "api")
                       "missing_documents", "has_missing_docs")
 
 
-def _required_sql(rules_name: str = "api") -> str:
+def required_documents_sql(rules_name: str = "api") -> str:
     lists = rules.required_lists(rules_name)
     whens = " ".join(f"WHEN '{t}' THEN {v!r}" for t, v in lists.items())
     default = rules.BASE_DOCUMENTS + rules.DEFAULT_EXTRA
@@ -47,7 +47,7 @@ WITH c AS (
 ), j AS (
   SELECT c.case_id, c.loan_type, coalesce(s.status, c.status) AS status,
          coalesce(r.received, []::VARCHAR[]) AS documents_received,
-         {_required_sql('api')} AS req
+         {required_documents_sql('api')} AS req
   FROM c LEFT JOIN s ON s.entity_id = c.case_id LEFT JOIN r ON r.case_id = c.case_id
 )
 SELECT case_id, loan_type, status, documents_received,
@@ -103,7 +103,7 @@ WITH c AS (
   FROM ds GROUP BY case_id
 ), j AS (
   SELECT c.case_id, coalesce(agg.documents, []) AS documents, coalesce(agg.types, []::VARCHAR[]) AS types,
-         {_required_sql('api')} AS req
+         {required_documents_sql('api')} AS req
   FROM c LEFT JOIN agg ON agg.case_id = c.case_id
 )
 SELECT case_id, documents, list_filter(req, lambda x: NOT list_contains(types, x)) AS missing_types FROM j
@@ -134,7 +134,7 @@ WITH c AS (
 ), j AS (
   SELECT c.case_id, c.loan_type,
          date_trunc('month', CAST(timezone('UTC', c.created_at) AS DATE)) AS month,
-         list_filter({_required_sql('api')}, lambda x: NOT list_contains(coalesce(r.received, []::VARCHAR[]), x)) AS missing
+         list_filter({required_documents_sql('api')}, lambda x: NOT list_contains(coalesce(r.received, []::VARCHAR[]), x)) AS missing
   FROM c LEFT JOIN r ON r.case_id = c.case_id
 ), t AS (SELECT loan_type, month, count(*) AS cases FROM j GROUP BY ALL),
 m AS (SELECT loan_type, month, unnest(missing) AS document_type FROM j)
@@ -174,7 +174,7 @@ WITH c AS (
 ), r AS (
   SELECT case_id, list(DISTINCT document_type) AS received FROM case_documents GROUP BY case_id
 ), j AS (
-  SELECT c.*, list_filter({_required_sql('api')}, lambda x: NOT list_contains(coalesce(r.received, []::VARCHAR[]), x)) AS missing
+  SELECT c.*, list_filter({required_documents_sql('api')}, lambda x: NOT list_contains(coalesce(r.received, []::VARCHAR[]), x)) AS missing
   FROM c LEFT JOIN r ON r.case_id = c.case_id LEFT JOIN s ON s.entity_id = c.case_id
   WHERE c.created_at <= TIMESTAMPTZ '2025-01-01 00:00:00+00' - INTERVAL 14 DAY
     AND (s.status IS NULL OR s.status NOT IN ('APPROVED', 'REJECTED'))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanlens.functions.time import MICROS_PER_DAY, utc, utc_date, utc_month
 from loanlens.operators import checklist, status
 from loanlens.operators.sequence import neighbours
-from loanlens.plans.checklist import _required_sql
+from loanlens.plans.checklist import required_documents_sql
 from loanlens.sources.tables import read_table
 
 
@@ -80,7 +80,7 @@ v AS (SELECT DISTINCT case_id FROM case_reviews),
 d AS (SELECT entity_id, max({{'ts': ts, 'seq': seq, 'status': status}}).status AS decision FROM status_changes
       WHERE entity = 'case' AND status IN ('APPROVED', 'REJECTED') GROUP BY entity_id),
 j AS (SELECT c.*, r.received IS NOT NULL AS with_docs,
-             len(list_filter({_required_sql('api')}, lambda x: NOT list_contains(coalesce(r.received, []::VARCHAR[]), x))) = 0 AS complete,
+             len(list_filter({required_documents_sql('api')}, lambda x: NOT list_contains(coalesce(r.received, []::VARCHAR[]), x))) = 0 AS complete,
              f.case_id IS NOT NULL AS ext, v.case_id IS NOT NULL AS rev, d.decision
       FROM c LEFT JOIN r USING (case_id) LEFT JOIN f USING (case_id) LEFT JOIN v USING (case_id)
       LEFT JOIN d ON d.entity_id = c.case_id)

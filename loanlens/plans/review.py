@@ -59,7 +59,7 @@ FROM extracted_fields f LEFT JOIN latest l ON l.extraction_id = f.extraction_id
 """
 
 
-def _preference() -> Column:
+def field_preference() -> Column:
     """Smallest is best: corrected, higher confidence (null last), later, smaller id."""
     return F.struct((~F.col("is_corrected")).alias("a"),
                     F.coalesce(-F.col("confidence"), F.lit(float("inf"))).alias("b"),
@@ -71,7 +71,7 @@ def applicant_frame(fields: DataFrame, reviews: DataFrame, names: list[str] | No
     """One profile per case: for each wanted field name the preferred value."""
     names = names or APPLICANT_FIELDS
     f = corrected_field_frame(fields.filter(F.col("field_name").isin(*names)), reviews)
-    pref = _preference()
+    pref = field_preference()
     aggs = [F.min_by(F.col("value"), F.when(F.col("field_name") == n, pref)).alias(n) for n in names]
     return f.groupBy("case_id").agg(*aggs)
 

@@ -12,7 +12,7 @@ from loanlens.functions.time import ISO_UTC_OPTIONS
 from loanlens.operators import checklist, status
 from loanlens.operators.audit import AUDIT_COLUMNS
 from loanlens.plans.extraction import document_summary_frame
-from loanlens.plans.review import APPLICANT_FIELDS, _preference, applicant_frame, corrected_field_frame
+from loanlens.plans.review import APPLICANT_FIELDS, field_preference, applicant_frame, corrected_field_frame
 from loanlens.sources.tables import read_table
 
 DOC_FIELDS = ("document_id", "document_type", "status", "uploaded_at", "fields_extracted", "avg_confidence",
@@ -58,7 +58,7 @@ def field_value_maps(fields: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per case: every field name mapped to its preferred value (corrected
     first, then confidence, then later extraction, then smaller id)."""
     f = corrected_field_frame(fields, reviews)
-    best = f.groupBy("case_id", "field_name").agg(F.min_by("value", _preference()).alias("value"))
+    best = f.groupBy("case_id", "field_name").agg(F.min_by("value", field_preference()).alias("value"))
     return best.groupBy("case_id").agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("field_name", "value")))).alias("field_values"))
 
