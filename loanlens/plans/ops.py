@@ -97,16 +97,29 @@ GROUP BY user_email
 
 def usage_cost(spark: SparkSession, root: str) -> DataFrame:
     """Monthly cost: extraction pages at 0.015 USD, warehouse scans at 5 USD/TB,
-    and cost per case created that month. Three small monthly aggregates joined."""
+    and cost per case created that month.
+
+    The platform log is scanned once: each row contributes its pages to the
+    month of its time and its scanned bytes to the month of the job's creation
+    time, as two (month, pages, tb) entries folded by one aggregation.
+    """
     log = read_table(spark, root, "platform_log")
-    pages = (log.filter((F.col("service") == "worker") & F.col("pages").isNotNull())
-             .groupBy(utc_month(F.col("ts")).alias("month")).agg(F.sum("pages").alias("pages")))
-    jobs = warehouse_jobs(log).filter(F.col("total_bytes_processed").isNotNull() & F.col("creation_time").isNotNull())
-    tb = jobs.groupBy(utc_month(F.col("creation_time")).alias("month")).agg(
-        F.sum(F.col("total_bytes_processed") / TB).alias("tb_scanned"))
+    jobs = log.filter(F.col("service").isin("worker", "warehouse")).withColumn(
+        "_j", parse_object(F.col("payload"), WAREHOUSE_JOB))
+    created = parse_utc_text(F.col("_j.creation_time"))
+    bytes_ = F.col("_j.total_bytes_processed")
+    page_entry = F.when((F.col("service") == "worker") & F.col("pages").isNotNull(),
+                        F.struct(utc_month(F.col("ts")).alias("month"), F.col("pages").alias("pages"),
+                                 F.lit(None).cast("double").alias("tb")))
+    tb_entry = F.when((F.col("service") == "warehouse") & bytes_.isNotNull() & created.isNotNull(),
+                      F.struct(utc_month(created).alias("month"), F.lit(None).cast("long").alias("pages"),
+                               (bytes_ / TB).alias("tb")))
+    entries = jobs.select(F.explode(F.array(page_entry, tb_entry)).alias("e")).filter(F.col("e").isNotNull())
+    usage = entries.groupBy(F.col("e.month").alias("month")).agg(
+        F.sum("e.pages").alias("pages"), F.sum("e.tb").alias("tb_scanned"))
     cases = (read_table(spark, root, "loan_cases").groupBy("case_id").agg(F.min("created_at").alias("created_at"))
              .groupBy(utc_month(F.col("created_at")).alias("month")).agg(F.count(F.lit(1)).alias("cases")))
-    out = pages.join(tb, "month", "full").join(cases, "month", "full")
+    out = usage.join(cases, "month", "full")
     out = out.select("month", F.coalesce("pages", F.lit(0)).cast("long").alias("pages"),
                      F.coalesce("tb_scanned", F.lit(0.0)).alias("tb_scanned"),
                      F.coalesce("cases", F.lit(0)).cast("long").alias("cases"))

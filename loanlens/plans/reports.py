@@ -269,20 +269,21 @@ PII_COLUMNS = [("loan_cases", "metadata"), ("case_requests", "body"), ("audit_lo
 
 def pii_exposure_scan(spark: SparkSession, root: str) -> DataFrame:
     """SSNs and e-mail addresses found in free-text and JSON columns; one row
-    per (table, column, kind), all eight always present."""
+    per (table, column, kind), all eight always present. Each column is
+    scanned once: both patterns are counted in the same aggregate."""
     parts = []
     for table, column in PII_COLUMNS:
         df = read_table(spark, root, table).select(column)
-        aggs = []
+        aggs, rows = [], []
         for kind, pattern in (("ssn", SSN_PATTERN), ("email", EMAIL_PATTERN)):
             n = F.coalesce(F.size(F.regexp_extract_all(F.col(column), F.lit(pattern), 0)), F.lit(0))
             aggs += [F.count_if(n > 0).alias(f"{kind}_rows"), F.sum(n).cast("long").alias(f"{kind}_matches")]
-        a = df.agg(*aggs)
-        for kind in ("ssn", "email"):
-            parts.append(a.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                                  F.lit(kind).alias("pii_type"),
-                                  F.coalesce(F.col(f"{kind}_rows"), F.lit(0)).alias("rows_with_match"),
-                                  F.coalesce(F.col(f"{kind}_matches"), F.lit(0)).alias("matches")))
+            rows.append(F.struct(F.lit(kind).alias("pii_type"),
+                                 F.coalesce(F.col(f"{kind}_rows"), F.lit(0)).alias("rows_with_match"),
+                                 F.coalesce(F.col(f"{kind}_matches"), F.lit(0)).alias("matches")))
+        parts.append(df.agg(*aggs).select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                                          F.explode(F.array(*rows)).alias("r")).select("table_name", "column_name",
+                                                                                        "r.*"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
