@@ -112,3 +112,15 @@ def run_available(query_builder, spark: SparkSession, purpose: str) -> str:
 
 def has_checkpoint_root(spark: SparkSession) -> bool:
     return bool(spark.conf.get("spark.checkpoint.dir", None))
+
+
+COMPACT_EVERY = 100
+
+
+def write_keyed_batch(df: DataFrame, path: str, batch_id: int, keys: list[str],
+                      compact_every: int | None = COMPACT_EVERY) -> None:
+    """Write one micro-batch of a keyed table and fold the table every
+    ``compact_every`` batches, so reads stay bounded as batches accumulate."""
+    write_batch(df, path, batch_id)
+    if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+        compact(df.sparkSession, path, keys)

@@ -22,8 +22,8 @@ from loanlens.functions.time import parse_utc_text, utc_date
 from loanlens.operators import scoring, status
 from loanlens.plans import delivery, extraction
 from loanlens.plans.audit import distinct_events
-from loanlens.streaming.io import has_checkpoint_root, latest_per_key, read_batches, read_stream, run_available, \
-    write_batch
+from loanlens.streaming.io import COMPACT_EVERY, has_checkpoint_root, latest_per_key, read_batches, read_stream, \
+    run_available, write_keyed_batch
 from loanlens.sources.tables import read_table
 
 THRESHOLD = Decimal("0.85")
@@ -37,7 +37,7 @@ def _start(df: DataFrame, sink, checkpoint: str, trigger: dict, name: str) -> St
 # Completion events -----------------------------------------------------------
 
 def start_completion_events(spark: SparkSession, root: str, out: str, checkpoint: str,
-                            trigger: dict | None = None) -> StreamingQuery:
+                            trigger: dict | None = None, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """One completion event per document, updated as its field rows arrive."""
     fields = read_stream(spark, root, "extracted_fields")
     agg = fields.groupBy("case_id", "document_id").agg(
@@ -51,7 +51,7 @@ def start_completion_events(spark: SparkSession, root: str, out: str, checkpoint
                           F.col("field_count").alias("fields_extracted"),
                           scoring.mean_confidence().alias("avg_confidence"), needs.alias("needs_review"),
                           F.col("last_extracted_at").alias("timestamp"))
-        write_batch(ev, out, batch_id)
+        write_keyed_batch(ev, out, batch_id, ["case_id", "document_id"], compact_every)
 
     return _start(agg, sink, checkpoint, trigger or {"processingTime": "1 minute"}, "completion_events")
 
@@ -71,7 +71,7 @@ def completion_events_stream(spark: SparkSession, root: str) -> DataFrame:
 # Upload event de-duplication ---------------------------------------------------
 
 def start_upload_event_dedupe(spark: SparkSession, root: str, out: str, checkpoint: str,
-                              trigger: dict | None = None) -> StreamingQuery:
+                              trigger: dict | None = None, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Per (case, document): the earliest-published message and all deliveries.
 
     The state is an order-independent min and count, so redelivery and late
@@ -86,9 +86,9 @@ def start_upload_event_dedupe(spark: SparkSession, root: str, out: str, checkpoi
         F.min(rep).alias("_r"), F.count(F.lit(1)).alias("deliveries"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("case_id", "document_id", F.col("_r.message_id").alias("message_id"),
+        write_keyed_batch(batch.select("case_id", "document_id", F.col("_r.message_id").alias("message_id"),
                                  F.col("_r.gcs_uri").alias("gcs_uri"), F.col("_r.document_type").alias("document_type"),
-                                 "deliveries"), out, batch_id)
+                                 "deliveries"), out, batch_id, ["case_id", "document_id"], compact_every)
 
     return _start(agg, sink, checkpoint, trigger or {"processingTime": "1 minute"}, "upload_event_dedupe")
 
@@ -119,7 +119,7 @@ def upload_volume_frame(messages: DataFrame) -> DataFrame:
 
 
 def start_upload_volume(spark: SparkSession, root: str, out: str, checkpoint: str,
-                        trigger: dict | None = None) -> StreamingQuery:
+                        trigger: dict | None = None, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Messages and distinct documents per 15-minute event-time window and type.
 
     No watermark: a message arriving days late still counts in its window; the
@@ -131,8 +131,9 @@ def start_upload_volume(spark: SparkSession, root: str, out: str, checkpoint: st
         F.count(F.lit(1)).alias("messages"), F.collect_set("document_id").alias("_docs"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(F.col("w.start").alias("window_start"), "document_type", "messages",
-                                 F.size("_docs").cast("long").alias("documents")), out, batch_id)
+        write_keyed_batch(batch.select(F.col("w.start").alias("window_start"), "document_type", "messages",
+                                       F.size("_docs").cast("long").alias("documents")), out, batch_id,
+                          ["window_start", "document_type"], compact_every)
 
     return _start(agg, sink, checkpoint, trigger or {"processingTime": "1 minute"}, "upload_volume")
 
@@ -175,7 +176,7 @@ def _limit_for_rule() -> F.Column:
 
 
 def start_security_alerts(spark: SparkSession, root: str, out: str, checkpoint: str,
-                          trigger: dict | None = None) -> StreamingQuery:
+                          trigger: dict | None = None, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Mass-export and address-velocity alerts over sliding one-hour windows
     (every five minutes). Events are de-duplicated by id; none is dropped as late."""
     audit = read_stream(spark, root, "audit_log").dropDuplicates(["event_id"])
@@ -183,8 +184,9 @@ def start_security_alerts(spark: SparkSession, root: str, out: str, checkpoint:
         .agg(F.count(F.lit(1)).alias("event_count"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("rule", "subject", F.col("w.start").alias("window_start"),
-                                 F.col("w.end").alias("window_end"), "event_count"), out, batch_id)
+        write_keyed_batch(batch.select("rule", "subject", F.col("w.start").alias("window_start"),
+                                       F.col("w.end").alias("window_end"), "event_count"), out, batch_id,
+                          ["rule", "subject", "window_start"], compact_every)
 
     return _start(agg, sink, checkpoint, trigger or {"processingTime": "1 minute"}, "security_alerts")
 
@@ -215,7 +217,7 @@ def security_alert_stream(spark: SparkSession, root: str) -> DataFrame:
 # Keyed status merge ----------------------------------------------------------------
 
 def start_status_upsert(spark: SparkSession, root: str, out: str, checkpoint: str,
-                        trigger: dict | None = None) -> StreamingQuery:
+                        trigger: dict | None = None, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Merge status writes into a keyed current-status table. The winner is the
     greatest (ts, seq, status), so arrival order, batch splits and restarts
     cannot let an older write win; a late older write only adds a version."""
@@ -224,8 +226,9 @@ def start_status_upsert(spark: SparkSession, root: str, out: str, checkpoint: st
                                                F.count(F.lit(1)).alias("versions"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("entity", "entity_id", F.col("_w.status").alias("status"), F.col("_w.ts").alias("ts"),
-                                 F.col("_w.seq").alias("seq"), "versions"), out, batch_id)
+        write_keyed_batch(batch.select("entity", "entity_id", F.col("_w.status").alias("status"),
+                                       F.col("_w.ts").alias("ts"), F.col("_w.seq").alias("seq"), "versions"),
+                          out, batch_id, ["entity", "entity_id"], compact_every)
 
     return _start(agg, sink, checkpoint, trigger or {"processingTime": "1 minute"}, "status_upsert")
 
@@ -273,7 +276,7 @@ def _summary(state: DataFrame) -> DataFrame:
 
 
 def start_case_summary_refresh(spark: SparkSession, root: str, out: str, checkpoint: str,
-                               trigger: dict | None = None) -> StreamingQuery:
+                               trigger: dict | None = None, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Keep the daily case summary current as cases and status writes arrive.
 
     The streaming aggregation keeps each case's earliest row and latest write.
@@ -291,7 +294,8 @@ def start_case_summary_refresh(spark: SparkSession, root: str, out: str, checkpo
         upd = batch.filter(F.col("_case").isNotNull()).withColumn("date", utc_date(F.col("_case.created_at")))
         # Case states of the batch, range-partitioned and sorted by date so a later
         # read of some dates skips other files by their min/max statistics.
-        write_batch(upd.repartitionByRange("date").sortWithinPartitions("date"), f"{out}/case_state", batch_id)
+        write_keyed_batch(upd.repartitionByRange("date").sortWithinPartitions("date"), f"{out}/case_state", batch_id,
+                          ["case_id"], compact_every)
         dates = [r.date for r in upd.select("date").distinct().collect()]
         batch.unpersist()
         if not dates:

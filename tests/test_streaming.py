@@ -124,3 +124,26 @@ def test_case_summary_continues_after_compacting_state(spark, sf001, scratch):
     key = ["date", "status", "loan_type"]
     got = spark.read.parquet(f"{out}/summary").select("date", "status", "loan_type", "case_count", "avg_loan_amount")
     assert _rows(got, key) == _rows(jobs.case_summary_batch(spark, sf001), key)
+
+
+@pytest.mark.parametrize("starter,key,table", [
+    ("start_status_upsert", ["entity", "entity_id"], "status_upsert_batch"),
+    ("start_completion_events", ["case_id", "document_id"], None),
+])
+def test_streams_compacting_every_batch_equal_batch(spark, sf001, scratch, starter, key, table):
+    import functools
+    start = functools.partial(getattr(jobs, starter), compact_every=1)
+    names = ["status_changes"] if table else ["extracted_fields"]
+    out = _run_in_two_parts(spark, sf001, scratch, names, start)
+    assert os.path.isdir(f"{out}_compacted")
+    expected = getattr(jobs, table)(spark, sf001) if table else extraction.completion_events(spark, sf001)
+    assert _rows(latest_per_key(spark, out, key).select(*expected.columns), key) == _rows(expected, key)
+
+
+def test_case_summary_compacting_every_batch(spark, sf001, scratch):
+    import functools
+    start = functools.partial(jobs.start_case_summary_refresh, compact_every=1)
+    out = _run_in_two_parts(spark, sf001, scratch, ["loan_cases", "status_changes"], start)
+    key = ["date", "status", "loan_type"]
+    got = spark.read.parquet(f"{out}/summary").select("date", "status", "loan_type", "case_count", "avg_loan_amount")
+    assert _rows(got, key) == _rows(jobs.case_summary_batch(spark, sf001), key)
