@@ -184,3 +184,29 @@ SELECT case_id, member_id, loan_type,
        missing AS missing_documents
 FROM j WHERE len(missing) > 0
 """
+
+
+def document_type_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Document types stored in a non-canonical spelling (case or white-space
+    variants), which the exact-match checklist does not count: per stored
+    text, its canonical form, whether that form is a required type, and the
+    documents and cases affected, so over-reported missing documents can be
+    traced and the uploads corrected."""
+    docs = read_table(spark, root, "case_documents").select("document_id", "case_id", "document_type")
+    canon = F.lower(F.regexp_replace(F.col("document_type"), r"(?U)^\s+|\s+$", ""))
+    docs = docs.withColumn("canonical_type", canon).filter(F.col("document_type") != F.col("canonical_type"))
+    required = sorted({t for r in ("api", "chat") for v in rules.required_lists(r).values() for t in v}
+                      | set(rules.BASE_DOCUMENTS + rules.DEFAULT_EXTRA))
+    out = docs.groupBy("document_type", "canonical_type").agg(
+        F.countDistinct("document_id").alias("documents"), F.countDistinct("case_id").alias("cases"))
+    return out.withColumn("is_required_type", F.col("canonical_type").isin(*required))
+
+
+DOCUMENT_TYPE_VARIANTS_SQL = """
+WITH d AS (SELECT document_id, case_id, document_type, lower(trim(document_type)) AS canonical_type
+           FROM case_documents WHERE document_type <> lower(trim(document_type)))
+SELECT document_type, canonical_type, count(DISTINCT document_id) AS documents, count(DISTINCT case_id) AS cases,
+       canonical_type IN ('drivers_license', 'paystub_recent_2', 'bank_statement_30days', 'proof_of_insurance',
+                          'bank_statement_60days', 'w2_2years', 'tax_returns_2years') AS is_required_type
+FROM d GROUP BY document_type, canonical_type
+"""

@@ -21,3 +21,8 @@ def test_missing_document_trends_matches_sql(spark, sf001):
 def test_stale_incomplete_cases_matches_sql(spark, sf001):
     df = checklist.stale_incomplete_cases(spark, sf001)
     assert_same(df, sf001, checklist.STALE_INCOMPLETE_CASES_SQL, ["case_id"])
+
+
+def test_document_type_variants_matches_sql(spark, sf001):
+    df = checklist.document_type_variants(spark, sf001)
+    assert assert_same(df, sf001, checklist.DOCUMENT_TYPE_VARIANTS_SQL, ["document_type"]) > 0
