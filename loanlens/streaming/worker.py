@@ -19,6 +19,7 @@ from loanlens.operators import scoring
 from loanlens.operators.extractor import Extractor, build_field_rows, extract_entities, flatten_entities, \
     text_label_extractor
 from loanlens.plans.delivery import parse_events
+from loanlens.session import reuse
 from loanlens.sources.tables import other_batches
 from loanlens.streaming.io import read_stream, write_batch
 
@@ -83,12 +84,15 @@ def process_batch(events: DataFrame, files: DataFrame, stored_fields: DataFrame,
     """Run and write one micro-batch: statuses first, then fields, all under the batch id."""
     spark = events.sparkSession
     done = stored_fields.select("case_id", "document_id")
-    earlier = _earlier(spark, f"{out}/extracted_fields", batch_id)
+    # Pairs finished by other batches of this worker: a small table, not their field rows.
+    earlier = _earlier(spark, f"{out}/done_documents", batch_id)
     if earlier is not None:
         done = done.unionByName(earlier.select("case_id", "document_id"))
     parts = plan_batch(events, files, done, batch_id, extractors, processor_ids, threshold, cache_results=True)
     for name in ("rejected_events", "status_changes", "extraction_errors", "extracted_fields"):
         write_batch(parts[name], f"{out}/{name}", batch_id)
+    finished = spark.read.parquet(f"{out}/extracted_fields/batch_id={batch_id}").select("case_id", "document_id")
+    write_batch(finished.distinct(), f"{out}/done_documents", batch_id)
     parts["results"].unpersist()
 
 
@@ -96,8 +100,15 @@ def start_extraction_worker(spark: SparkSession, messages_root: str, files: Data
                             out: str, checkpoint: str, trigger: dict | None = None,
                             extractors: dict[str, Extractor] | None = None,
                             max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the worker over the ``upload_messages`` table under ``messages_root``."""
+    """Start the worker over the ``upload_messages`` table under ``messages_root``.
+
+    ``stored_fields`` (the field table, the largest of all) is reduced once, at
+    start, to its distinct (case_id, document_id) pairs; micro-batches check
+    against that and against the worker's own done-documents table instead of
+    re-reading field rows every batch.
+    """
     msgs = read_stream(spark, messages_root, "upload_messages", max_files_per_trigger)
+    stored_fields = reuse(stored_fields.select("case_id", "document_id").distinct())
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         process_batch(batch, files, stored_fields, out, batch_id, extractors)
