@@ -69,7 +69,7 @@ def retention_partition(df: DataFrame, name: str, as_of: dt.datetime) -> tuple[D
     """(kept, expired) rows of a stored table by the UTC day of its time column."""
     col = schemas.TIME_COLUMN[name]
     if name not in RETENTION_DAYS:
-        return df, df.limit(0)
+        return df, df.filter(F.lit(False))
     cutoff = as_of.astimezone(dt.timezone.utc).date() - dt.timedelta(days=RETENTION_DAYS[name])
     expired = utc_date(F.col(col)) < F.lit(cutoff)
     return df.filter(~expired), df.filter(expired)
