@@ -33,6 +33,7 @@ CASE_ID_PARTS = r"^CU-([0-9]{4})-([0-9]+)$"
 
 
 def strip_ws(c: Column) -> Column:
+    """Text without leading and trailing white space (Unicode, like Python's ``strip``)."""
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
