@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame, node: str = "node", token: str = "token",
-                         max_rounds: int = 100) -> DataFrame:
-    """Returns (node, component) where component is the smallest node id reachable."""
+def connected_components(edges: DataFrame, node: str = "node", token: str = "token") -> DataFrame:
+    """Returns (node, component) where component is the smallest node id reachable.
+
+    Labels only ever fall, so the rounds end when none changes.
+    """
     spark = edges.sparkSession
     can_checkpoint = bool(spark.conf.get("spark.checkpoint.dir", None))
     if can_checkpoint:
@@ -26,7 +28,7 @@ def connected_components(edges: DataFrame, node: str = "node", token: str = "tok
     if can_checkpoint:
         e = e.checkpoint()
     labels = e.select("n").distinct().withColumn("c", F.col("n"))
-    for _ in range(max_rounds):
+    while True:
         tok = e.join(labels, "n").groupBy("t").agg(F.min("c").alias("tc"))
         via = e.join(tok, "t").groupBy("n").agg(F.min("tc").alias("vc"))
         step = labels.join(via, "n", "left").select(
@@ -38,4 +40,3 @@ def connected_components(edges: DataFrame, node: str = "node", token: str = "tok
         if changed.limit(1).count() == 0:
             return new.select(F.col("n").alias(node), F.col("c").alias("component"))
         labels = new
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")

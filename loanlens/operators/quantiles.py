@@ -8,7 +8,8 @@ inside its (partition, group) slice; a small table with one row per
 earlier slices, which turns local numbers into ranks within the group. Only
 rows at the wanted ranks ``floor/ceil(p x (n - 1))`` survive, and one
 aggregation interpolates between them. Additive per-group totals are folded
-into the same small table, so callers need no second pass over the input.
+into the same small table, so callers need no second pass over the input. The
+partitioned rows are saved once: both readers must see the same slices.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlens.session import reuse
+
 
 def _on(left: DataFrame, right: DataFrame, cols: list[str]) -> list[Column]:
     return [left[c].eqNullSafe(right[c]) for c in cols]
@@ -29,8 +32,8 @@ def percentiles_with_totals(df: DataFrame, groups: list[str], value: str, ps: di
     sums = sums or {}
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     base = df.select(*groups, F.col(value).alias("_v"), *[e.alias(f"_s_{k}") for k, e in sums.items()])
-    r = (base.repartitionByRange(n, *[F.col(g) for g in groups], F.col("_v").asc_nulls_last())
-         .withColumn("_pid", F.spark_partition_id()))
+    r = reuse(base.repartitionByRange(n, *[F.col(g) for g in groups], F.col("_v").asc_nulls_last())
+              .withColumn("_pid", F.spark_partition_id()))
     slices = r.groupBy("_pid", *groups).agg(
         F.count(F.lit(1)).alias("_rows"), F.count("_v").alias("_k"), F.sum("_v").alias("_sum"),
         F.max("_v").alias("_max"), *[F.sum(f"_s_{k}").alias(f"_s_{k}") for k in sums])

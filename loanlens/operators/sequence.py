@@ -14,11 +14,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlens.session import reuse
+
 
 def _ranged(df: DataFrame, keys: list[str], order: list[str], partitions: int | None) -> DataFrame:
+    """The rows with their partition number, saved for several readers."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col(c) for c in (*keys, *order)]
-    return df.repartitionByRange(n, *sort).withColumn("_pid", F.spark_partition_id())
+    return reuse(df.repartitionByRange(n, *sort).withColumn("_pid", F.spark_partition_id()))
 
 
 def _key(keys: list[str]) -> Column:
@@ -51,7 +54,7 @@ def neighbours(df: DataFrame, keys: list[str], order: list[str], cols: list[str]
 def running_max(df: DataFrame, keys: list[str], order: list[str], value: Column, out: str,
                 partitions: int | None = None) -> DataFrame:
     """Adds ``out``: the maximum of ``value`` over this and all earlier rows of the key."""
-    r = _ranged(df, keys, order, partitions).withColumn("_val", value)
+    r = _ranged(df.withColumn("_val", value), keys, order, partitions)
     w = (Window.partitionBy("_pid", *keys).orderBy(*[F.col(c) for c in order])
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     s = r.withColumn(out, F.max("_val").over(w))

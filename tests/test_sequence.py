@@ -71,3 +71,24 @@ def test_global_rank_is_dense_and_ordered_on_skewed_input(spark):
     by_rank = [r for r in sorted(ranked, key=lambda r: r.r)]
     keys = [((r.k is None, r.k or ""), -r.v, r.id) for r in by_rank]
     assert keys == sorted(keys)
+
+
+def test_operators_agree_with_windows_beyond_the_boundary_sample(spark, scratch):
+    # Range partitioning samples its boundaries; only a table larger than the sample shows rows that were
+    # partitioned twice. The wide column is written out so that branches can't be pruned alike.
+    from loanlens.operators.ranking import global_rank
+    df = spark.range(400_000).select(
+        F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 97).alias("k"), F.xxhash64("id").alias("t"),
+        (F.xxhash64("id") % 1000).alias("v"), F.sha2(F.col("id").cast("string"), 256).alias("wide"))
+
+    def written(rows, name):
+        rows.write.parquet(f"{scratch}/{name}")
+        return spark.read.parquet(f"{scratch}/{name}")
+
+    ranked = written(global_rank(df, [F.col("t")], partitions=16), "ranked")
+    assert ranked.select("rank").distinct().count() == 400_000
+    w = Window.partitionBy("k").orderBy("t")
+    met = written(neighbours(df, ["k"], ["t"], [], partitions=16), "neighbours").select("t", "prev.t", "next.t")
+    assert met.exceptAll(df.select("t", F.lag("t").over(w), F.lead("t").over(w))).count() == 0
+    most = written(running_max(df, ["k"], ["t"], F.col("v"), "m", partitions=16), "running").select("t", "m")
+    assert most.exceptAll(df.select("t", F.max("v").over(w))).count() == 0
