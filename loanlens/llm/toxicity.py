@@ -26,10 +26,10 @@ from pyspark.sql import types as T
 from loanlens.llm.words import add_columns, hash_words, lists
 
 # Labelled documents that the models are fitted on, chosen by a hash of their id.
-SAMPLE = 10_000
+SAMPLE = 8_000
 # Words and prefixes that a model may use: those that tell most about its category.
-TERMS = 500
-FOLDS = 5
+TERMS = 300
+FOLDS = 3
 RIDGE = 0.1
 PREFIXES = (4, 5)
 _BITS = 22
@@ -47,7 +47,9 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _feature_columns(texts: pa.Array, _: pa.RecordBatch) -> list[pa.Array]:
     feature, owner = _features(texts)
-    both = np.unique((owner << _BITS) | feature)
+    both = (owner << _BITS) | feature
+    both.sort()
+    both = both[np.diff(both, prepend=-1) != 0]
     return [lists(both & ((1 << _BITS) - 1), np.searchsorted(both >> _BITS, np.arange(len(texts) + 1)))]
 
 
@@ -78,11 +80,10 @@ def fit_linear(feature: np.ndarray, owner: np.ndarray, earlier: np.ndarray, targ
     n, yes = len(target), target.sum()
     if not 0 < yes < n:  # one class only: its smoothed share
         return Linear(np.empty(0, np.int64), np.array([*np.zeros(earlier.shape[1]), np.log((yes + 1) / (n - yes + 1))]))
-    ids, column = np.unique(feature, return_inverse=True)
-    seen = np.bincount(column)
+    seen = np.bincount(feature)
     rate = yes / n
-    score = np.abs(np.bincount(column, weights=target[owner]) - seen * rate) / np.sqrt(seen * rate * (1 - rate) + 1)
-    terms = np.sort(ids[np.argsort(-score, kind="stable")[:TERMS]])
+    score = np.abs(np.bincount(feature, weights=target[owner]) - seen * rate) / np.sqrt(seen * rate * (1 - rate) + 1)
+    terms = np.sort(np.argsort(-score, kind="stable")[:TERMS])
     x = _table(terms, feature, owner, earlier)
     penalty = np.full(x.shape[1], RIDGE)
     penalty[-1] = 1e-6
@@ -99,7 +100,7 @@ def fit_linear(feature: np.ndarray, owner: np.ndarray, earlier: np.ndarray, targ
         size = 1.0
         while (after := loss(w - size * step)) > before and size > 1e-6:
             size /= 2
-        if before - after <= 1e-7 * abs(before):
+        if before - after <= 1e-6 * abs(before):
             return Linear(terms, w)
         w, before = w - size * step, after
 
@@ -141,8 +142,8 @@ def train(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...] = CATE
                        _feature_columns).withColumn("features", F.col("features").cast("array<int>"))
     got = rows.drop("_text").toArrow().sort_by("id").combine_chunks()
     features = pa.concat_arrays(got["features"].chunks) if got.num_rows else pa.array([], pa.list_(pa.int32()))
-    feature = features.flatten().to_numpy().astype(np.int64)
-    owner = np.repeat(np.arange(len(features)), features.value_lengths().to_numpy())
+    feature = features.flatten().to_numpy()
+    owner = np.repeat(np.arange(len(features), dtype=np.int32), features.value_lengths().to_numpy())
     targets = np.column_stack([got[f"y{i}"].to_numpy() for i in range(len(categories))]).astype(float)
     return fit_chain(feature, owner, targets)
 
