@@ -8,8 +8,18 @@ from pyspark.sql import types as T
 
 
 def is_json_object(text: Column) -> Column:
-    """True only for text holding a valid JSON object (false for arrays, scalars, bad text, null)."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    """True only for text holding a valid JSON object (false for arrays, scalars, bad text, null).
+
+    The parser stops after the first value and takes single quotes by default;
+    as the only element of an array, the text must be strict JSON to its end.
+    """
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(alone) == 1) & F.json_object_keys(text).isNotNull(), F.lit(False))
+
+
+def json_text(text: Column, path: str) -> Column:
+    """``get_json_object`` that is null unless the text is a JSON object."""
+    return F.when(is_json_object(text), F.get_json_object(text, path))
 
 
 def parse_object(text: Column, schema: T.StructType) -> Column:

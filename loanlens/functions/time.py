@@ -57,8 +57,9 @@ def days_between(start: Column, end: Column) -> Column:
 
 def parse_utc_text(text: Column) -> Column:
     """ISO-8601 text as a timestamp; text without a zone is read as UTC; bad text is null."""
-    has_zone = text.rlike(r"(Z|[+-]\d\d(:?\d\d)?)$")
-    zoned = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
+    has_zone = text.rlike(r":\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)$")
+    timed = F.when(text.rlike(r"^\d{4}-\d\d-\d\d$"), F.concat(text, F.lit("T00:00:00"))).otherwise(text)
+    zoned = F.when(has_zone, text).otherwise(F.concat(timed, F.lit("Z")))
     return F.try_to_timestamp(zoned)
 
 

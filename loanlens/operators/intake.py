@@ -7,6 +7,8 @@ over the same requests produces the same ids.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,12 +73,14 @@ def first_per_key(df: DataFrame, key: str, order: list[str], out: str) -> DataFr
     """Adds ``out`` = the ``request_id`` of the first row per non-null ``key``.
 
     A partial ``min`` over an ordering struct, so a retried key with many
-    requests still folds map-side; rows with a null key get null.
+    requests still folds map-side; rows with a null key get null and stay out
+    of the join, where they would all meet in one partition.
     """
     firsts = (df.filter(F.col(key).isNotNull()).groupBy(key)
               .agg(F.min(F.struct(*[F.col(c) for c in order])).alias("_first"))
               .select(key, F.col("_first.request_id").alias(out)))
-    return df.join(firsts, key, "left")
+    keyed = df.filter(F.col(key).isNotNull()).join(firsts, key, "left").select(*df.columns, out)
+    return keyed.unionByName(df.filter(F.col(key).isNull()).withColumn(out, F.lit(None).cast(firsts.schema[out].dataType)))
 
 
 def existing_case_numbers(cases: DataFrame) -> DataFrame:
@@ -122,7 +126,7 @@ def hex_id(prefix: str, length: int, *parts: Column) -> Column:
 
 
 def unique_hex_ids(rows: DataFrame, taken: DataFrame, key: str, prefix: str, length: int,
-                   out: str, max_rounds: int = 8) -> DataFrame:
+                   out: str) -> DataFrame:
     """Adds ``out``: a hashed id of ``key`` (unique per row) that clashes neither
     with ``taken`` (column ``out``) nor within ``rows``. A clash re-hashes with
     a round number. Each round flags its clashes in one pass (a semi join with
@@ -131,7 +135,7 @@ def unique_hex_ids(rows: DataFrame, taken: DataFrame, key: str, prefix: str, len
     taken_ids = taken.select(out)
     result = None
     pending = rows
-    for salt in range(max_rounds):
+    for salt in count():
         cand = pending.withColumn(out, hex_id(prefix, length, F.col(key), F.lit(str(salt))))
         in_batch = cand.groupBy(out).agg(F.count(F.lit(1)).alias("_c"))
         hits = cand.select(out).join(taken_ids, out, "left_semi").distinct().withColumn("_t", F.lit(True))
@@ -145,7 +149,6 @@ def unique_hex_ids(rows: DataFrame, taken: DataFrame, key: str, prefix: str, len
             return result
         taken_ids = taken_ids.unionByName(good.select(out))
         pending = bad.drop(out, "_clash")
-    raise RuntimeError(f"could not find free ids for {key} after {max_rounds} rounds")
 
 
 def file_extension(filename: Column) -> Column:

@@ -165,7 +165,8 @@ def replay_candidates(dead: DataFrame, fields: DataFrame, limit: int = 100,
                       already_replayed: DataFrame | None = None) -> DataFrame:
     """The first ``limit`` dead letters by (dead_at, message_id) whose document
     has no extracted fields yet (and that were not replayed before)."""
-    done = fields.select("case_id", "document_id").distinct()
+    key = ["case_id", "document_id"]
+    done = fields.select(*key).join(dead.select(*key).distinct(), key, "left_semi").distinct()
     todo = dead.join(done, ["case_id", "document_id"], "left_anti")
     if already_replayed is not None:
         todo = todo.join(already_replayed.select("message_id"), "message_id", "left_anti")

@@ -9,7 +9,7 @@ adding rows, and requests already answered in an earlier batch are skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.time import ISO_UTC_OPTIONS, iso_utc_text, utc
@@ -18,25 +18,34 @@ from loanlens.operators.audit import AUDIT_COLUMNS
 from loanlens.operators.intake import (file_extension, first_per_key, hex_id, number_cases, unique_hex_ids,
                                        validate_case_requests)
 from loanlens.session import reuse
-from loanlens.sources.tables import other_batches, read_table
+from loanlens.sources.tables import other_batches, read_table, split_required
 
 DEFAULT_BUCKET = "loan-intake-docs-x91q"
 CASE_RESULT_COLUMNS = ("request_id", "outcome", "error", "case_id", "member_id", "loan_type", "loan_amount",
                        "status", "created_at", "source_channel")
 
 
-def case_intake_frame(requests: DataFrame, cases: DataFrame) -> DataFrame:
+def case_intake_frame(requests: DataFrame, cases: DataFrame, answered: DataFrame | None = None) -> DataFrame:
     """Outcome per create-case request: rejected (with error), duplicate (the
     first accepted request's case id for the same idempotency key) or created
-    (a new sequential case id)."""
+    (a new sequential case id). ``answered`` holds (idempotency_key, case_id) of
+    earlier batches; a retry of one of those is a duplicate too."""
     v = reuse(validate_case_requests(requests).drop("body"))
     ok = v.filter(F.col("error").isNull())
     ok = first_per_key(ok, "idempotency_key", ["received_at", "request_id"], "_first_request")
-    is_first = F.col("_first_request").isNull() | (F.col("_first_request") == F.col("request_id"))
+    if answered is None:
+        ok = ok.withColumn("_answer", F.lit(None).cast("string"))
+    else:
+        known = answered.filter(F.col("idempotency_key").isNotNull()).groupBy("idempotency_key").agg(
+            F.min("case_id").alias("_answer"))
+        keyed = ok.filter(F.col("idempotency_key").isNotNull()).join(known, "idempotency_key", "left")
+        ok = reuse(keyed.unionByName(ok.filter(F.col("idempotency_key").isNull()), allowMissingColumns=True))
+    is_first = F.col("_answer").isNull() & (F.col("_first_request").isNull()
+                                            | (F.col("_first_request") == F.col("request_id")))
     created = number_cases(ok.filter(is_first), cases).withColumn("outcome", F.lit("created"))
     ids = created.select(F.col("request_id").alias("_first_request"), F.col("case_id").alias("_first_case"))
     dups = (ok.filter(~is_first).join(ids, "_first_request", "left")
-            .withColumn("case_id", F.col("_first_case")).withColumn("outcome", F.lit("duplicate")).drop("_first_case"))
+            .withColumn("case_id", F.coalesce("_answer", "_first_case")).withColumn("outcome", F.lit("duplicate")).drop("_first_case"))
     accepted = created.unionByName(dups.select(*created.columns))
     accepted = accepted.withColumn("status", F.lit("SUBMITTED")).withColumn("created_at", F.col("received_at"))
     rejected = v.filter(F.col("error").isNotNull()).select(
@@ -91,6 +100,18 @@ def _write_batch(df: DataFrame, out: str, table: str, batch_id: str) -> None:
     df.write.mode("overwrite").parquet(f"{out}/{table}/batch={batch_id}")
 
 
+def _write_stored(df: DataFrame, out: str, table: str, batch_id: str, name: str) -> None:
+    """Write rows of the stored table ``name``; those that lack a required column go to ``{table}_incomplete``."""
+    whole, incomplete = split_required(df, name)
+    _write_batch(whole, out, table, batch_id)
+    _write_batch(incomplete, out, f"{table}_incomplete", batch_id)
+
+
+def _record(columns: list[str]) -> F.Column:
+    """The whole record as JSON text, nulls included."""
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false", **ISO_UTC_OPTIONS})
+
+
 def run_case_intake(spark: SparkSession, root: str, out: str, batch_id: str) -> DataFrame:
     """Answer new create-case requests and write cases, rejects, audit events and results."""
     requests = _unanswered(spark, read_table(spark, root, "case_requests"), out, "case_results", batch_id)
@@ -98,20 +119,22 @@ def run_case_intake(spark: SparkSession, root: str, out: str, batch_id: str) ->
     earlier = _earlier_batches(spark, out, "cases", batch_id)
     if earlier is not None:
         cases = cases.unionByName(earlier.select("case_id"))
-    res = case_intake_frame(requests, cases).cache()
-    created = res.filter(F.col("outcome") == "created")
+    before = _earlier_batches(spark, out, "case_results", batch_id)
+    if before is not None:
+        before = before.filter(F.col("outcome") == "created").select("idempotency_key", "case_id")
+    res = case_intake_frame(requests, cases, before).cache()
+    created = res.filter(F.col("outcome") == "created").withColumn("updated_at", F.col("created_at"))
     case_rows = created.select("case_id", "member_id", "loan_type", "loan_amount", "status", "created_at",
-                               F.col("created_at").alias("updated_at"), "member_contact_email",
+                               "updated_at", "member_contact_email",
                                "member_contact_phone", "source_channel", "metadata")
-    payload = F.to_json(F.struct("case_id", "member_id", "loan_type", "loan_amount", "status"),
-                        {"ignoreNullFields": "false"})
+    payload = _record(case_rows.columns)
     audit = audit_events(created, "CASE_CREATED", F.col("member_id"), payload, F.col("created_at"),
                          F.col("case_id"))
-    _write_batch(case_rows, out, "cases", batch_id)
+    _write_stored(case_rows, out, "cases", batch_id, "loan_cases")
     _write_batch(res.filter(F.col("outcome") == "rejected").select("request_id", "received_at", "error"),
                  out, "case_rejects", batch_id)
     _write_batch(audit, out, "audit_log", batch_id)
-    _write_batch(res.select(*CASE_RESULT_COLUMNS), out, "case_results", batch_id)
+    _write_batch(res.select(*CASE_RESULT_COLUMNS, "idempotency_key"), out, "case_results", batch_id)
     res.unpersist()
     return spark.read.parquet(f"{out}/case_results/batch={batch_id}")
 
@@ -177,11 +200,16 @@ def document_intake(spark: SparkSession, root: str, bucket: str = DEFAULT_BUCKET
 
 
 def upload_events(docs: DataFrame) -> DataFrame:
-    """One upload event (JSON text) per new document, as the extraction worker consumes it."""
+    """One upload message per new document, as the extraction worker consumes it.
+
+    The message id comes from the document id, so publishing a document again
+    is a redelivery of the same message.
+    """
     ts = iso_utc_text(F.col("uploaded_at"))
     data = F.to_json(F.struct("case_id", "document_id", "gcs_uri", "document_type", ts.alias("timestamp"),
                               hex_id("req-", 8, F.col("document_id")).alias("correlation_id")))
-    return docs.select(F.col("uploaded_at").alias("publish_time"), data.alias("data"))
+    return docs.select(F.xxhash64("document_id").alias("message_id"), F.col("uploaded_at").alias("publish_time"),
+                       F.col("uploaded_at").alias("delivered_at"), data.alias("data"))
 
 
 def run_document_intake(spark: SparkSession, root: str, out: str, batch_id: str,
@@ -199,11 +227,10 @@ def run_document_intake(spark: SparkSession, root: str, out: str, batch_id: str,
                           "uploaded_at", F.lit("UPLOADED").alias("status"), "file_hash_sha256")
     files = new.select("request_id", "gcs_uri", "mime_type").join(
         uploads.select("request_id", "content"), "request_id").drop("request_id")
-    payload = F.to_json(F.struct(*[F.col(c) for c in doc_rows.columns]),
-                        {"ignoreNullFields": "false", **ISO_UTC_OPTIONS})
+    payload = _record(doc_rows.columns)
     audit = audit_events(new.withColumn("status", F.lit("UPLOADED")), "DOCUMENT_UPLOADED", F.lit("system"),
                          payload, F.col("uploaded_at"), F.col("document_id"))
-    _write_batch(doc_rows, out, "documents", batch_id)
+    _write_stored(doc_rows, out, "documents", batch_id, "case_documents")
     _write_batch(files, out, "files", batch_id)
     _write_batch(upload_events(doc_rows), out, "upload_events", batch_id)
     _write_batch(audit, out, "audit_log", batch_id)
@@ -262,8 +289,7 @@ def run_review_intake(spark: SparkSession, root: str, out: str, batch_id: str) -
     changes = reviews.select(F.col("case_id").alias("entity_id"), F.lit("case").alias("entity"),
                              F.lit("READY_FOR_DECISION").alias("status"), F.col("received_at").alias("ts"),
                              F.unix_micros("received_at").alias("seq"))
-    payload = F.to_json(F.struct("reviewer_id", F.size(F.coalesce(F.col("field_corrections"), F.array()))
-                                 .alias("corrections")))
+    payload = _record(["case_id", "document_id", "reviewer_id", "approval_status", "field_corrections"])
     audit = audit_events(reviews.withColumn("forwarded_for", F.lit(None).cast("string"))
                          .withColumn("remote_addr", F.lit(None).cast("string")),
                          "REVIEW_COMPLETED", F.col("reviewer_id"), payload, F.col("received_at"), F.col("request_id"))
@@ -325,7 +351,8 @@ def register_uri_documents(refs: DataFrame, cases: DataFrame, documents: DataFra
 
     Outcome per ref: rejected ('Case not found: ...' or 'Invalid URI: ...'),
     duplicate (the case already has a document with that URI: its smallest
-    id) or registered (a new collision-free ``doc-`` id). When ``files``
+    id, or another ref of the same case and URI registers it under the smallest
+    type) or registered (a new collision-free ``doc-`` id). When ``files``
     (``binaryFile`` rows: path, length, content) is given, size and SHA-256 come
     from the stored bytes; otherwise they stay null, as for rows registered by URI.
     """
@@ -343,9 +370,16 @@ def register_uri_documents(refs: DataFrame, cases: DataFrame, documents: DataFra
     ok = r.filter(F.col("error").isNull()).join(existing, ["case_id", "gcs_uri"], "left")
     dup = ok.filter(F.col("_existing").isNotNull()).withColumn("document_id", F.col("_existing")) \
         .withColumn("outcome", F.lit("duplicate"))
-    new = ok.filter(F.col("_existing").isNull()).withColumn("_ref", F.concat_ws("|", "case_id", "gcs_uri"))
-    new = unique_hex_ids(new, documents.select("document_id"), "_ref", "doc-", 12, "document_id") \
-        .drop("_ref").withColumn("outcome", F.lit("registered"))
+    pair = ["case_id", "gcs_uri"]
+    new = ok.filter(F.col("_existing").isNull())
+    ids = new.groupBy(*pair).agg(F.min(F.coalesce("document_type", F.lit("unknown"))).alias("_type")).withColumn(
+        "_ref", F.concat_ws("|", *pair))
+    ids = unique_hex_ids(ids, documents.select("document_id"), "_ref", "doc-", 12, "document_id").drop("_ref")
+    # A null type and the text 'unknown' are the same type: one of the two refs registers.
+    first = F.row_number().over(Window.partitionBy(*pair, F.coalesce("document_type", F.lit("unknown"))).orderBy("document_type")) == 1
+    new = new.withColumn("_first", first).join(ids, pair).withColumn("outcome", F.when(
+        F.col("_first") & (F.coalesce("document_type", F.lit("unknown")) == F.col("_type")), "registered").otherwise(
+        "duplicate")).drop("_type", "_first")
     acc = new.unionByName(dup.select(*new.columns))
     if files is not None:
         f = files.select(F.col("path").alias("gcs_uri"), F.col("length").alias("file_size_bytes"),
@@ -365,3 +399,10 @@ def register_uri_documents(refs: DataFrame, cases: DataFrame, documents: DataFra
         F.lit(None).cast("string").alias("file_hash_sha256"), F.lit(None).cast("timestamp").alias("uploaded_at"),
         F.lit(None).cast("string").alias("status"))
     return acc.unionByName(rej)
+
+
+def uri_registration(spark: SparkSession, root: str) -> DataFrame:
+    """Register the stored files that ``uri_references`` names as case documents."""
+    refs = spark.read.parquet(f"{root}/uri_references.parquet")
+    return register_uri_documents(refs, read_table(spark, root, "loan_cases"), read_table(spark, root, "case_documents"),
+                                  registered_at="2025-01-01T00:00:00Z")

@@ -49,7 +49,8 @@ def correction_pipeline() -> Pipeline:
                         handleInvalid="keep")
     vec = VectorAssembler(inputCols=["conf", "conf_missing", "page", *[f"{c}_v" for c in CATEGORICAL]],
                           outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=30, tol=1e-6)
+    # The tolerance ends the training; the bound on iterations is far beyond what it takes.
+    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=10_000, tol=1e-6)
     return Pipeline(stages=[idx, ohe, vec, lr])
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.functions.jsontext import json_text
 from loanlens.functions.time import MICROS_PER_DAY, utc, utc_date, utc_month
 from loanlens.operators import checklist, status
 from loanlens.operators.sequence import neighbours
@@ -205,7 +206,7 @@ FROM l WHERE prev_id IS NOT NULL AND epoch_us(created_at) - epoch_us(prev_at) <=
 def masked_case_view(spark: SparkSession, root: str) -> DataFrame:
     """The case table for analysts with the SSN from metadata masked to its last four characters."""
     cases = read_table(spark, root, "loan_cases")
-    ssn = F.get_json_object(F.col("metadata"), "$.ssn")
+    ssn = json_text(F.col("metadata"), "$.ssn")
     return cases.select("case_id", "member_id", "loan_type", "loan_amount", "status", "created_at",
                         "member_contact_email", "member_contact_phone",
                         F.when(ssn.isNotNull(), F.concat(F.lit("XXX-XX-"), F.substring(ssn, -4, 4))).alias("ssn_masked"))

@@ -212,7 +212,7 @@ def review_queue(spark: SparkSession, root: str, as_of="2025-01-01T00:00:00Z", s
     latest = status.latest_writes(changes, "case", as_of=at, count_changes=False)
     queued = (base.join(latest.filter(F.col("status") == "NEEDS_REVIEW"),
                         base.case_id == latest.entity_id, "left_semi"))
-    minconf = fields.groupBy("case_id").agg(F.min("confidence").alias("min_confidence"))
+    minconf = fields.join(queued.select("case_id"), "case_id", "left_semi").groupBy("case_id").agg(F.min("confidence").alias("min_confidence"))
     q = queued.join(minconf, "case_id", "left")
     q = q.withColumn("due_at", F.col("created_at") + F.make_interval(hours=F.lit(sla_hours)))
     q = q.withColumn("hours_left", hours_between(F.lit(at), F.col("due_at")))
@@ -249,7 +249,8 @@ def stuck_extractions(spark: SparkSession, root: str, as_of="2025-01-01T00:00:00
     stuck = latest.filter((F.col("status") == "EXTRACTING")
                           & (hours_between(F.col("status_ts"), F.lit(at)) > F.lit(float(min_hours))))
     ddocs = status.distinct_documents(docs, ("case_id", "document_type"))
-    with_fields = fields.select("document_id").distinct().withColumn("has_fields", F.lit(True))
+    with_fields = fields.select("document_id").join(
+        stuck.select(F.col("entity_id").alias("document_id")), "document_id", "left_semi").distinct().withColumn("has_fields", F.lit(True))
     out = (stuck.withColumnRenamed("entity_id", "document_id")
            .join(ddocs, "document_id", "left").join(with_fields, "document_id", "left"))
     return out.select("document_id", "case_id", "document_type", F.col("status_ts").alias("stuck_since"),

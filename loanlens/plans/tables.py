@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loanlens import schemas
 from loanlens.functions.time import ISO_UTC_OPTIONS, as_date, utc, utc_date
+from loanlens.session import checkpoint_root
 from loanlens.sources import writers
 from loanlens.sources.tables import read_day_range, read_table, required_violation
 
@@ -67,15 +70,15 @@ FROM {n}""" for n, d in writers.RETENTION_DAYS.items())
 
 
 def table_snapshot(spark: SparkSession, root: str, snapshot_date="2024-06-30") -> DataFrame:
-    """Verification of a dated snapshot: row count and newest time per table.
+    """Takes a snapshot of the stored tables, restores it and verifies the restored rows.
 
-    Computed from the rows a snapshot of ``snapshot_date`` holds; the write,
-    90-day expiry and restore steps are in :mod:`loanlens.sources.writers`
-    (:func:`verify_restored_snapshot` checks a restored copy the same way).
+    Returns the row count and newest time per restored table. The snapshot goes
+    to a new folder beside the checkpoints; keeping one for 90 days is up to
+    :func:`loanlens.sources.writers.drop_snapshots`.
     """
-    d = as_date(snapshot_date)
-    stats = table_stats({n: writers.snapshot_rows(spark, root, n, d) for n in writers.SNAPSHOT_TABLES})
-    return stats.select("table_name", F.lit(d).alias("snapshot_date"), "row_count", "newest")
+    folder = f"{checkpoint_root(spark)}/snapshot-{uuid4().hex}"
+    writers.take_snapshot(spark, root, folder, as_date(snapshot_date))
+    return verify_restored_snapshot(spark, folder, snapshot_date)
 
 
 def verify_restored_snapshot(spark: SparkSession, snap_root: str, snapshot_date) -> DataFrame:
@@ -91,10 +94,13 @@ TABLE_SNAPSHOT_SQL = " UNION ALL ".join(
 
 
 def clustered_table_write(spark: SparkSession, root: str) -> DataFrame:
-    """The extracted-field table in its day-partitioned, (case, field)-clustered
-    layout: every row once plus ``extracted_day``. :func:`write_clustered_fields`
-    writes it; reading that folder back gives the same rows."""
-    return read_table(spark, root, "extracted_fields").withColumn("extracted_day", utc_date(F.col("extracted_at")))
+    """Writes the extracted-field table in its day-partitioned, (case, field)-clustered
+    layout to a new folder beside the checkpoints, and reads it back: every row
+    once plus ``extracted_day``."""
+    folder = f"{checkpoint_root(spark)}/clustered-{uuid4().hex}"
+    write_clustered_fields(spark, root, folder)
+    stored = T.StructType([*schemas.SCHEMAS["extracted_fields"].fields, T.StructField("extracted_day", T.DateType())])
+    return spark.read.schema(stored).parquet(folder)
 
 
 def write_clustered_fields(spark: SparkSession, root: str, out_dir: str) -> None:
@@ -156,9 +162,10 @@ def table_preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     for name in ("loan_cases", "case_documents", "extracted_fields", "audit_log"):
         key = schemas.KEY_COLUMN[name]
         df = read_table(spark, root, name)
-        rows = df.select(F.col(key).alias("row_key"), row_json(df).alias("row"))
-        rows = rows.groupBy("row_key").agg(F.min("row").alias("row"))
-        top = rows.orderBy("row_key").limit(n)
+        # The first keys come from the key column alone; only their rows are read whole and formatted.
+        keys = df.select(F.col(key).alias("row_key")).distinct().orderBy("row_key").limit(n)
+        top = df.join(F.broadcast(keys), F.col(key).eqNullSafe(F.col("row_key"))).select(
+            "row_key", row_json(df).alias("row")).groupBy("row_key").agg(F.min("row").alias("row"))
         parts.append(top.withColumn("rank", F.row_number().over(Window.orderBy("row_key")).cast("int"))
                      .select(F.lit(name).alias("table_name"), "rank", "row_key", "row"))
     return _union(parts)

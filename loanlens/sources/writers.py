@@ -46,11 +46,12 @@ def clustered(df: DataFrame, time_col: str, keys: tuple[str, ...], day_col: str
 
 
 def write_clustered(df: DataFrame, path: str, time_col: str, keys: tuple[str, ...],
-                    day_col: str = "day", partitions: int | None = None) -> None:
-    """Write partitioned by day, sorted by ``keys``; only the days present are replaced."""
+                    day_col: str = "day", partitions: int | None = None, whole: bool = False) -> None:
+    """Write partitioned by day, sorted by ``keys``. Only the days present are
+    replaced, or with ``whole`` the whole table, so that days without rows go."""
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static" if whole else "dynamic")
     try:
         (clustered(df, time_col, keys, day_col, partitions)
          .write.mode("overwrite").partitionBy(day_col).parquet(path))
@@ -77,11 +78,12 @@ def retention_partition(df: DataFrame, name: str, as_of: dt.datetime) -> tuple[D
 
 def apply_retention(spark: SparkSession, root: str, out_root: str, as_of: dt.datetime,
                     names: tuple[str, ...] = ("loan_cases", "case_documents", "extracted_fields", "audit_log")) -> None:
-    """Rewrite each table with only its kept rows, in the clustered day layout
-    (expired day partitions are simply not written)."""
+    """Rewrite each table with only its kept rows, in the clustered day layout.
+    Days that an earlier run kept and that have expired since are gone."""
     for name in names:
         kept, _ = retention_partition(read_table(spark, root, name), name, as_of)
-        write_clustered(kept, f"{out_root}/{name}", schemas.TIME_COLUMN[name], CLUSTER_KEYS.get(name, ()))
+        write_clustered(kept, f"{out_root}/{name}", schemas.TIME_COLUMN[name], CLUSTER_KEYS.get(name, ()),
+                        whole=True)
 
 
 SNAPSHOT_TABLES = ("loan_cases", "case_documents", "extracted_fields", "status_changes", "audit_log")

@@ -110,10 +110,6 @@ def run_available(query_builder, spark: SparkSession, purpose: str) -> str:
     return f"{base}/out"
 
 
-def has_checkpoint_root(spark: SparkSession) -> bool:
-    return bool(spark.conf.get("spark.checkpoint.dir", None))
-
-
 COMPACT_EVERY = 100
 
 

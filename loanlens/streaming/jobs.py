@@ -5,8 +5,8 @@ Each ``start_*`` function starts a query (``trigger`` as accepted by
 ``DataStreamWriter.trigger``) writing to ``out`` with progress in
 ``checkpoint``; each ``*_table`` function reads the job's current result.
 The ``*_stream`` functions run a job over all available input in a folder
-below ``spark.checkpoint.dir`` and return its result; without a configured
-checkpoint folder they return the same result computed as a batch job.
+below ``spark.checkpoint.dir``, which must be set, and return its result. The
+``*_batch`` functions compute the same results without a stream.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from loanlens.functions.time import parse_utc_text, utc_date
 from loanlens.operators import scoring, status
 from loanlens.plans import delivery, extraction
 from loanlens.plans.audit import distinct_events
-from loanlens.streaming.io import COMPACT_EVERY, has_checkpoint_root, latest_per_key, read_batches, read_stream, \
+from loanlens.streaming.io import COMPACT_EVERY, latest_per_key, read_batches, read_stream, \
     run_available, write_keyed_batch
 from loanlens.sources.tables import read_table
 
@@ -62,8 +62,6 @@ def completion_events_table(spark: SparkSession, out: str) -> DataFrame:
 
 def completion_events_stream(spark: SparkSession, root: str) -> DataFrame:
     """Completion events after consuming the whole field table as a stream."""
-    if not has_checkpoint_root(spark):
-        return extraction.completion_events(spark, root)
     out = run_available(lambda o, c, t: start_completion_events(spark, root, o, c, t), spark, "completion_events")
     return completion_events_table(spark, out)
 
@@ -101,8 +99,6 @@ def pending_documents_table(spark: SparkSession, out: str, fields: DataFrame) ->
 
 def upload_event_dedupe_stream(spark: SparkSession, root: str) -> DataFrame:
     """Documents still to extract after consuming all delivered upload messages as a stream."""
-    if not has_checkpoint_root(spark):
-        return delivery.upload_event_dedupe(spark, root)
     out = run_available(lambda o, c, t: start_upload_event_dedupe(spark, root, o, c, t), spark, "upload_event_dedupe")
     return pending_documents_table(spark, out, read_table(spark, root, "extracted_fields"))
 
@@ -147,8 +143,6 @@ def upload_volume_batch(spark: SparkSession, root: str) -> DataFrame:
 
 def upload_volume_stream(spark: SparkSession, root: str) -> DataFrame:
     """Upload volume per 15-minute window and document type, consumed as a stream."""
-    if not has_checkpoint_root(spark):
-        return upload_volume_batch(spark, root)
     out = run_available(lambda o, c, t: start_upload_volume(spark, root, o, c, t), spark, "upload_volume")
     return latest_per_key(spark, out, ["window_start", "document_type"])
 
@@ -184,16 +178,17 @@ def start_security_alerts(spark: SparkSession, root: str, out: str, checkpoint:
         .agg(F.count(F.lit(1)).alias("event_count"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_keyed_batch(batch.select("rule", "subject", F.col("w.start").alias("window_start"),
-                                       F.col("w.end").alias("window_end"), "event_count"), out, batch_id,
+        # Counts never fall, so a window is stored once it is over the limit and only then.
+        alerts = batch.filter(F.col("event_count") > _limit_for_rule())
+        write_keyed_batch(alerts.select("rule", "subject", F.col("w.start").alias("window_start"),
+                                        F.col("w.end").alias("window_end"), "event_count"), out, batch_id,
                           ["rule", "subject", "window_start"], compact_every)
 
     return _start(agg, sink, checkpoint, trigger or {"processingTime": "1 minute"}, "security_alerts")
 
 
 def security_alerts_table(spark: SparkSession, out: str) -> DataFrame:
-    cur = latest_per_key(spark, out, ["rule", "subject", "window_start"])
-    return cur.filter(F.col("event_count") > _limit_for_rule()).select(
+    return latest_per_key(spark, out, ["rule", "subject", "window_start"]).select(
         "rule", "subject", "window_start", "window_end", "event_count")
 
 
@@ -208,8 +203,6 @@ def security_alerts_batch(spark: SparkSession, root: str) -> DataFrame:
 
 def security_alert_stream(spark: SparkSession, root: str) -> DataFrame:
     """Alerts raised after consuming the whole audit log as a stream."""
-    if not has_checkpoint_root(spark):
-        return security_alerts_batch(spark, root)
     out = run_available(lambda o, c, t: start_security_alerts(spark, root, o, c, t), spark, "security_alerts")
     return security_alerts_table(spark, out)
 
@@ -243,8 +236,6 @@ def status_upsert_batch(spark: SparkSession, root: str) -> DataFrame:
 
 def case_status_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The keyed status table after merging the whole status stream."""
-    if not has_checkpoint_root(spark):
-        return status_upsert_batch(spark, root)
     out = run_available(lambda o, c, t: start_status_upsert(spark, root, o, c, t), spark, "status_upsert")
     return latest_per_key(spark, out, ["entity", "entity_id"])
 
@@ -323,8 +314,6 @@ def case_summary_batch(spark: SparkSession, root: str) -> DataFrame:
 
 def case_summary_refresh_stream(spark: SparkSession, root: str) -> DataFrame:
     """The materialised daily case summary after consuming cases and status writes as streams."""
-    if not has_checkpoint_root(spark):
-        return case_summary_batch(spark, root)
     out = run_available(lambda o, c, t: start_case_summary_refresh(spark, root, o, c, t), spark, "case_summary")
     return spark.read.parquet(f"{out}/summary").select("date", "status", "loan_type", "case_count", "avg_loan_amount")
 

@@ -3,10 +3,14 @@
 Consumes upload events; per micro-batch: parse and validate, skip documents
 that already have fields, claim them (EXTRACTING), route each to its
 processor, extract fields from the stored file, store the fields, score the
-document and write document and case status changes. Every output is
-written under the micro-batch id with overwrite, statuses before fields, and
-the skip check ignores the current batch's own earlier attempt, so a retried
-batch neither duplicates rows nor mistakes its partial work for done work.
+document and write document and case status changes. Claims are written before
+any file is read. Every output is written under the micro-batch id with
+overwrite, and the skip check ignores the current batch's own earlier attempt,
+so a repeated batch neither duplicates rows nor mistakes its partial work for
+done work.
+
+Each try leaves a row in ``delivery_attempts``. A message whose extraction
+failed is tried again with the next micro-batches, up to ``MAX_ATTEMPTS`` times.
 """
 
 from __future__ import annotations
@@ -23,6 +27,8 @@ from loanlens.session import reuse
 from loanlens.sources.tables import other_batches
 from loanlens.streaming.io import read_stream, write_batch
 
+MAX_ATTEMPTS = 5
+
 DEFAULT_PROCESSORS = {"identity": "processors/identity", "form": "processors/form"}
 
 
@@ -50,7 +56,9 @@ def plan_batch(events: DataFrame, files: DataFrame, done: DataFrame, batch_id: i
     now = F.current_timestamp()
     claims = todo.select(F.col("document_id").alias("entity_id"), F.lit("document").alias("entity"),
                          F.lit("EXTRACTING").alias("status"), now.alias("ts"), F.lit(2 * batch_id).cast("long").alias("seq"))
-    docs = todo.join(files.select("gcs_uri", "mime_type", "content"), "gcs_uri", "left")
+    # An inner join first: the few wanted URIs can be sent to the file table, which stays where it is.
+    wanted = files.select("gcs_uri", "mime_type", "content").join(todo.select("gcs_uri").distinct(), "gcs_uri")
+    docs = todo.join(wanted, "gcs_uri", "left")
     results = extract_entities(docs.select("case_id", "document_id", "document_type", "processor", "mime_type",
                                            "content"), extractors)
     if cache_results:
@@ -72,25 +80,54 @@ def plan_batch(events: DataFrame, files: DataFrame, done: DataFrame, batch_id: i
     return {
         "results": results,
         "rejected_events": parsed.filter(F.col("error").isNotNull()),
-        "status_changes": claims.unionByName(finals),
+        "claims": claims,
+        "status_changes": finals,
+        "tried": todo.select("case_id", "document_id", "message_id"),
         "extraction_errors": results.filter(F.col("error").isNotNull()).select("case_id", "document_id", "error"),
         "extracted_fields": fields,
     }
 
 
+def _retries(spark: SparkSession, out: str, batch_id: int) -> tuple[DataFrame | None, DataFrame | None]:
+    """Messages of other batches to try again, and how often each message was tried."""
+    attempts = _earlier(spark, f"{out}/delivery_attempts", batch_id)
+    failed = _earlier(spark, f"{out}/failed_events", batch_id)
+    if attempts is None or failed is None:
+        return None, None
+    tried = attempts.groupBy("message_id").agg(F.max("attempt").alias("tries"), F.max("ok").alias("done"))
+    again = tried.filter(~F.col("done") & (F.col("tries") < MAX_ATTEMPTS)).select("message_id")
+    return failed.drop("batch_id").dropDuplicates(["message_id"]).join(again, "message_id"), tried.drop("done")
+
+
 def process_batch(events: DataFrame, files: DataFrame, stored_fields: DataFrame, out: str, batch_id: int,
                   extractors: dict[str, Extractor] | None = None,
                   processor_ids: dict[str, str] | None = None, threshold: float = 0.85) -> None:
-    """Run and write one micro-batch: statuses first, then fields, all under the batch id."""
+    """Run and write one micro-batch: claims, then statuses, then fields, all under the batch id."""
     spark = events.sparkSession
+    events = events.select("message_id", "publish_time", "data")
+    retries, tried = _retries(spark, out, batch_id)
+    if retries is not None:
+        events = reuse(events.unionByName(retries.select(*events.columns)))
     done = stored_fields.select("case_id", "document_id")
     # Pairs finished by other batches of this worker: a small table, not their field rows.
     earlier = _earlier(spark, f"{out}/done_documents", batch_id)
     if earlier is not None:
         done = done.unionByName(earlier.select("case_id", "document_id"))
     parts = plan_batch(events, files, done, batch_id, extractors, processor_ids, threshold, cache_results=True)
-    for name in ("rejected_events", "status_changes", "extraction_errors", "extracted_fields"):
+    # Claims and outcomes are two parts of one table, so that the claims stand while the files are read.
+    write_batch(parts["claims"], f"{out}/status_changes", 2 * batch_id)
+    write_batch(parts["status_changes"], f"{out}/status_changes", 2 * batch_id + 1)
+    for name in ("rejected_events", "extraction_errors", "extracted_fields"):
         write_batch(parts[name], f"{out}/{name}", batch_id)
+    errors = spark.read.parquet(f"{out}/extraction_errors/batch_id={batch_id}")
+    attempts = parts["tried"].join(errors, ["case_id", "document_id"], "left")
+    attempts = attempts.withColumn("tries", F.lit(0)) if tried is None else attempts.join(tried, "message_id", "left")
+    write_batch(attempts.select("message_id", (F.coalesce("tries", F.lit(0)) + 1).cast("int").alias("attempt"),
+                                F.current_timestamp().alias("attempted_at"), F.col("error").isNull().alias("ok"),
+                                F.when(F.col("error").isNotNull(), F.lit(False)).alias("permanent"), "error"),
+                f"{out}/delivery_attempts", batch_id)
+    failed = spark.read.parquet(f"{out}/delivery_attempts/batch_id={batch_id}").filter("NOT ok").select("message_id")
+    write_batch(events.join(failed, "message_id", "left_semi"), f"{out}/failed_events", batch_id)
     finished = spark.read.parquet(f"{out}/extracted_fields/batch_id={batch_id}").select("case_id", "document_id")
     write_batch(finished.distinct(), f"{out}/done_documents", batch_id)
     parts["results"].unpersist()

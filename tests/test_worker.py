@@ -52,3 +52,20 @@ def test_worker_extracts_each_document_once_across_batches(spark, scratch):
               .groupBy("entity_id").agg(F.max(F.struct("ts", "seq", "status")).alias("w"))
               .select("entity_id", "w.status").collect()}
     assert latest == {"doc-a": "EXTRACTED", "doc-c": "EXTRACTED", "doc-missing": "FAILED"}
+
+
+def test_failed_extraction_is_tried_again_and_leaves_attempts(spark, scratch):
+    root = os.path.join(scratch, "retry-" + uuid.uuid4().hex)
+    out, ck = os.path.join(root, "out"), os.path.join(root, "ck")
+    stored = spark.createDataFrame([], schemas.EXTRACTED_FIELDS)
+    uri = "gs://b/cases/CU-2024-00001/doc-late.txt"
+    kind = "gcs_uri string, mime_type string, content binary"
+    _messages(spark, [_event(1, "doc-late", uri)], root)
+    start_extraction_worker(spark, root, spark.createDataFrame([], kind), stored, out, ck, ONCE).awaitTermination()
+    # the made-up file arrives after the first try
+    files = spark.createDataFrame([(uri, "text/plain", b"full_name: Ana Abara")], kind)
+    _messages(spark, [_event(2, "doc-bad", "s3://b/doc-bad.txt")], root)
+    start_extraction_worker(spark, root, files, stored, out, ck, ONCE).awaitTermination()
+    tries = spark.read.parquet(os.path.join(out, "delivery_attempts")).orderBy("attempt").collect()
+    assert [(r.message_id, r.attempt, r.ok) for r in tries] == [(1001, 1, False), (1001, 2, True)]
+    assert [r.value for r in spark.read.parquet(os.path.join(out, "extracted_fields")).collect()] == ["Ana Abara"]
