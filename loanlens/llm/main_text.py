@@ -19,7 +19,6 @@ import random
 import re
 from dataclasses import dataclass, field
 from functools import partial
-from html.parser import HTMLParser
 from zlib import crc32
 
 import numpy as np
@@ -48,6 +47,15 @@ _CLOSES_P = frozenset("address article aside blockquote div dl fieldset footer f
                       "ol p pre section table ul".split())
 
 
+# Markup to step over at a "<": comments, whole scripts and styles, tags, declarations, and a tag cut off by the page's end.
+_MARKUP = re.compile(
+    r"""<(?:!--.*?(?:-->|\Z)
+         |(?:script\b.*?(?:</script[^>]*>|\Z)|style\b.*?(?:</style[^>]*>|\Z))
+         |(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attrs>(?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)>
+         |[!?/][^>]*+>|[a-z/!?][^>]*+\Z)""", re.S | re.I | re.X)
+_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+
+
 @dataclass
 class Block:
     path: tuple[str, ...]
@@ -55,11 +63,10 @@ class Block:
     linked: int  # characters inside links
 
 
-class _Blocks(HTMLParser):
+class _Blocks:
     """Cuts a page into blocks: text without an element border other than an inline one."""
 
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.open: list[tuple[str, tuple[str, ...]]] = []
         self.text: list[str] = []
@@ -67,6 +74,8 @@ class _Blocks(HTMLParser):
         self.in_link = False
 
     def end_block(self) -> None:
+        if not self.text:
+            return
         text = " ".join("".join(self.text).split())
         if text:
             self.blocks.append(Block(tuple(x for _, names in self.open for x in names), text, self.linked))
@@ -76,7 +85,18 @@ class _Blocks(HTMLParser):
         self.silent -= sum(tag in _SILENT for tag, _ in self.open[at:])
         del self.open[at:]
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def read(self, page: str) -> None:
+        at = 0
+        for m in _MARKUP.finditer(page):
+            if m.start() > at:
+                self.say(html.unescape(page[at:m.start()]))
+            at = m.end()
+            if tag := m["tag"]:
+                (self.close if m["end"] else self.enter)(tag.lower(), m["attrs"])
+        self.say(html.unescape(page[at:]))
+        self.end_block()
+
+    def enter(self, tag: str, attrs: str) -> None:
         if tag in _INLINE:
             if tag == "br":
                 self.text.append(" ")
@@ -91,11 +111,11 @@ class _Blocks(HTMLParser):
         elif tag in _ENDS and self.open and self.open[-1][0] in _ENDS[tag].split():
             self.pop(len(self.open) - 1)
         if tag not in _VOID:
-            named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-            self.open.append((tag, (tag, *("." + x for x in re.findall("[a-z]+", named.lower())))))
+            named = " ".join(_NAMES.findall(attrs)).lower() if attrs else ""
+            self.open.append((tag, (tag, *("." + x for x in re.findall("[a-z]+", named)))))
             self.silent += tag in _SILENT
 
-    def handle_endtag(self, tag: str) -> None:
+    def close(self, tag: str, _: str) -> None:
         if tag in _INLINE:
             self.in_link = self.in_link and tag != "a"
             return
@@ -105,7 +125,7 @@ class _Blocks(HTMLParser):
                 self.pop(i)
                 break
 
-    def handle_data(self, data: str) -> None:
+    def say(self, data: str) -> None:
         if not self.silent:
             self.text.append(data)
             self.linked += len(data.strip()) * self.in_link
@@ -114,9 +134,7 @@ class _Blocks(HTMLParser):
 def read_blocks(page: str | None) -> list[Block]:
     """The text blocks of a page in order; none for null, and none from scripts, styles or the head."""
     reader = _Blocks()
-    reader.feed(page or "")
-    reader.close()
-    reader.end_block()
+    reader.read(page or "")
     return reader.blocks
 
 
