@@ -380,9 +380,11 @@ def extract_main_text(pages: DataFrame, page_id: str = "page_id", page_html: str
     A null or empty page, or one without main text, gives an empty text. The
     ``sample`` pages that training takes its text from are chosen by a hash of their id.
     """
-    some = pages.filter(F.col(page_html).isNotNull()).select(page_id, page_html).orderBy(
-        F.xxhash64(page_id), page_id, F.xxhash64(page_html)).limit(sample).collect()
-    model = train([b.text[:1000] for row in some for b in read_blocks(row[1])])
+    # Ids first, so that no task sends whole pages that aren't chosen.
+    chosen = pages.filter(F.col(page_html).isNotNull()).select(page_id).distinct().orderBy(
+        F.xxhash64(page_id), page_id).limit(sample)
+    some = pages.join(F.broadcast(chosen), page_id).groupBy(page_id).agg(F.min(page_html)).collect()
+    model = train([b.text[:1000] for row in sorted(some) for b in read_blocks(row[1])])
     return add_columns(pages, page_html, T.StructType([T.StructField("text", T.StringType())]),
                        partial(_text_columns, model=model))
 
