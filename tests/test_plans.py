@@ -25,7 +25,7 @@ def test_job_plans_run_no_python(spark, sf0001, mod, name):
 
 
 @pytest.mark.parametrize("mod,name,pushed", [
-    (audit, "case_access_history", "EqualTo(case_id,CU-2023-00007)"),
+    (audit, "case_accesses", "EqualTo(case_id,CU-2023-00007)"),
     (audit, "actor_exposure", "EqualTo(actor,officer-0007@lender.example.com)"),
     (audit, "mass_export_alerts", "EqualTo(event_type,CASE_EXPORTED)"),
     (audit, "audit_csv_export", "GreaterThanOrEqual(timestamp"),
