@@ -105,6 +105,9 @@ def upload_event_dedupe_stream(spark: SparkSession, root: str) -> DataFrame:
 
 # Upload volume -------------------------------------------------------------------
 
+UPLOAD_VOLUME_KEY = ["window_start", "document_type", "document_id"]
+
+
 def upload_volume_frame(messages: DataFrame) -> DataFrame:
     """Valid upload events with their 15-minute window and document type."""
     ev = messages.withColumn("_e", parse_object(F.col("data"), UPLOAD_EVENT))
@@ -118,22 +121,28 @@ def start_upload_volume(spark: SparkSession, root: str, out: str, checkpoint: st
                         trigger: dict | None = None, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Messages and distinct documents per 15-minute event-time window and type.
 
-    No watermark: a message arriving days late still counts in its window; the
-    window row is updated and the newest version wins in the result table.
+    No watermark: a message arriving days late still counts in its window.
+    Stored is one row per window, type and document with its messages, so no
+    row grows with a window's documents; ``upload_volume_table`` counts them.
     """
     msgs = read_stream(spark, root, "upload_messages").select("message_id", "data").dropDuplicates(["message_id"])
     ev = upload_volume_frame(msgs)
-    agg = ev.groupBy(F.window("event_ts", "15 minutes").alias("w"), "document_type").agg(
-        F.count(F.lit(1)).alias("messages"), F.collect_set("document_id").alias("_docs"))
+    agg = ev.groupBy(F.window("event_ts", "15 minutes").alias("w"), "document_type", "document_id").agg(
+        F.count(F.lit(1)).alias("messages"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_keyed_batch(batch.select(F.col("w.start").alias("window_start"), "document_type", "messages",
-                                       F.size("_docs").cast("long").alias("documents")), out, batch_id,
-                          ["window_start", "document_type"], compact_every)
+        write_keyed_batch(batch.select(F.col("w.start").alias("window_start"), "document_type", "document_id",
+                                       "messages"), out, batch_id, UPLOAD_VOLUME_KEY, compact_every)
 
     return _start(agg, sink, checkpoint, trigger or {"processingTime": "1 minute"}, "upload_volume")
 
 
+def upload_volume_table(spark: SparkSession, out: str) -> DataFrame:
+    """The newest counts of every window and document type."""
+    return latest_per_key(spark, out, UPLOAD_VOLUME_KEY).groupBy("window_start", "document_type").agg(
+        F.sum("messages").alias("messages"), F.count(F.lit(1)).alias("documents"))
+
+
 def upload_volume_batch(spark: SparkSession, root: str) -> DataFrame:
     msgs = delivery.distinct_messages(read_table(spark, root, "upload_messages"))
     ev = upload_volume_frame(msgs)
@@ -144,7 +153,7 @@ def upload_volume_batch(spark: SparkSession, root: str) -> DataFrame:
 def upload_volume_stream(spark: SparkSession, root: str) -> DataFrame:
     """Upload volume per 15-minute window and document type, consumed as a stream."""
     out = run_available(lambda o, c, t: start_upload_volume(spark, root, o, c, t), spark, "upload_volume")
-    return latest_per_key(spark, out, ["window_start", "document_type"])
+    return upload_volume_table(spark, out)
 
 
 # Security alerts -------------------------------------------------------------------

@@ -55,8 +55,7 @@ def test_upload_dedupe_stream_equals_batch(spark, sf001, scratch):
 def test_upload_volume_stream_equals_batch(spark, sf001, scratch):
     out = _run_in_two_parts(spark, sf001, scratch, ["upload_messages"], jobs.start_upload_volume)
     key = ["window_start", "document_type"]
-    assert _rows(latest_per_key(spark, out, key).select("window_start", "document_type", "messages", "documents"), key) \
-        == _rows(jobs.upload_volume_batch(spark, sf001), key)
+    assert _rows(jobs.upload_volume_table(spark, out), key) == _rows(jobs.upload_volume_batch(spark, sf001), key)
 
 
 def test_security_alert_stream_equals_batch(spark, sf001, scratch):
