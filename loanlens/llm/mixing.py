@@ -7,9 +7,9 @@ weight, again and again until no source is above its cap (water-filling).
 
 A source then takes each of its documents a whole number of times, and the rest
 of its target from its documents in a seeded order: each once more until the
-target is full, the last one in part. The order is cut into slots of about
-equal size, and sums over slots say where each begins, so no task sorts a
-whole source.
+target is full, the last one in part. Sums over slots of that order, and then
+over the places in one slot, say where a source's target is full, so no task
+sorts a whole source and the documents themselves stay where they are.
 """
 
 from __future__ import annotations
@@ -25,6 +25,9 @@ from loanlens.session import reuse
 WEIGHTS = (5, 2, 1)
 EPOCHS = 3
 SEED = 17
+# Documents stand in the seeded order by a hash of so many bits.
+PLACE_BITS = 62
+MOST_BROADCAST_BYTES = 8 << 20
 
 
 def count_words(text: Column) -> Column:
@@ -52,6 +55,15 @@ def water_fill(sources: DataFrame, epochs: float) -> float:
         level = new
 
 
+def _last_filled(parts: DataFrame, order: str) -> DataFrame:
+    """The part of each source that gets the last of its ``_more`` words, which fill the parts in ascending order.
+
+    ``_sum`` is the size of a part; in the result, ``_more`` is what is left for this one.
+    """
+    before = F.sum("_sum").over(Window.partitionBy("_source").orderBy(order)) - F.col("_sum")
+    return parts.withColumn("_more", F.col("_more") - before).filter("_more > 0 AND _more <= _sum")
+
+
 def mix_sources(docs: DataFrame, size: str, doc_id: str = "doc_id", source: str = "source",
                 weights: tuple[float, ...] = WEIGHTS, epochs: int = EPOCHS, seed: int = SEED) -> DataFrame:
     """``docs`` plus ``source_size``, ``target`` (both of its source) and ``taken``, its words in the mix.
@@ -59,11 +71,11 @@ def mix_sources(docs: DataFrame, size: str, doc_id: str = "doc_id", source: str
     Sources in ascending order, null last, get ``weights`` in turn. ``size``
     names the column with a document's words. Documents without words are
     never taken. Equal rows are told apart by nothing, so which of them is
-    taken once more is open, but not how many. Columns of ``docs`` with the
-    names of new ones are replaced.
+    taken once more is open; they share what is left for them evenly. Columns of ``docs`` with the
+    names of new ones are replaced; ``_source``, ``_place`` and ``_plan`` are dropped.
     """
-    place = F.xxhash64(F.lit(seed), F.col(doc_id), F.col(size))
-    docs = docs.drop("source_size", "target", "taken", "_source", "_place").withColumns(
+    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(doc_id), F.col(size)), 64 - PLACE_BITS)
+    docs = docs.drop("source_size", "target", "taken", "_source", "_place", "_plan").withColumns(
         {"_source": F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("null")), "_place": place})
     lean = reuse(docs.select("_source", F.col(source).alias("name"), "_place", F.col(size).alias("_size")))
     sources = lean.groupBy("_source", "name").agg(F.sum("_size").alias("source_size"), F.count(F.lit(1)).alias("n"))
@@ -71,26 +83,33 @@ def mix_sources(docs: DataFrame, size: str, doc_id: str = "doc_id", source: str
     turn = F.array(*[F.lit(float(w)) for w in weights])
     ranked = reuse(ranked.withColumn("weight", turn[((F.col("rank") - 1) % len(weights)).cast("int")]))
     level = water_fill(ranked, epochs)
-    total = ranked.agg(F.sum("n")).first()[0] or 0
+    all_ = ranked.agg(F.sum("n").alias("n"), F.sum(F.octet_length("_source") + 100).alias("bytes")).first()
+    # Tables of one row per source are sent to all executors if they are small, and joined by key else.
+    small = F.broadcast if (all_["bytes"] or 0) <= MOST_BROADCAST_BYTES else lambda df: df
 
-    slots = max(1, ceil(sqrt(total)))  # about as many documents in a slot as slots in the largest source
-    slot = F.pmod(F.shiftright("_place", 20), F.lit(slots))
     cap = F.col("source_size") * float(epochs)
     target = cap if level == inf else F.least(F.col("weight") * level, cap)
     times = F.when(F.col("source_size") > 0, target / F.col("source_size")).otherwise(0.0)
     plan = ranked.select("_source", "source_size", target.alias("target"), F.floor(times).alias("_whole"),
                          F.round((times - F.floor(times)) * F.col("source_size")).cast("long").alias("_more"))
-    sums = lean.groupBy("_source", slot.alias("_slot")).agg(F.sum("_size").alias("_sum")).withColumn(
-        "_before", F.sum("_sum").over(Window.partitionBy("_source").orderBy("_slot")) - F.col("_sum"))
-    sums = sums.join(plan, "_source").drop("_sum")
-
-    upto = F.sum(size).over(Window.partitionBy("_source", "_slot").orderBy("_place", doc_id, size)
-                            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    once_more = F.least(F.greatest(F.col("_more") - F.col("_before") - (F.col("_upto") - F.col(size)), F.lit(0)),
-                        F.col(size))
-    return (docs.withColumn("_slot", slot).join(sums, ["_source", "_slot"]).withColumn("_upto", upto)
-            .withColumn("taken", (F.col("_whole") * F.col(size) + once_more).cast("long"))
-            .drop("_source", "_slot", "_place", "_before", "_whole", "_more", "_upto"))
+
+    slots = max(1, ceil(sqrt(all_["n"] or 0)))  # about as many documents in a slot as slots in the largest source
+    lean = lean.withColumn("_slot", F.expr(f"_place div {ceil(2**PLACE_BITS / slots)}"))
+    last_slot = _last_filled(lean.groupBy("_source", "_slot").agg(F.sum("_size").alias("_sum"))
+                             .join(small(plan.select("_source", "_more")), "_source"), "_slot")
+    last = _last_filled(lean.join(small(last_slot.drop("_sum")), ["_source", "_slot"]).groupBy("_source", "_place")
+                        .agg(F.sum("_size").alias("_sum"), F.first("_more").alias("_more")), "_place")
+    plan = plan.drop("_more").join(last.withColumnRenamed("_place", "_last"), "_source", "left")
+    plan = plan.select("_source", F.struct(*plan.columns[1:]).alias("_plan"))
+
+    share = F.col("_plan._more") * F.col(size) / F.col("_plan._sum")  # whole, unless documents share the last place
+    part = F.floor(share) + (F.rand(seed) < share - F.floor(share)).cast("long")
+    once_more = F.when(F.col("_place") < F.col("_plan._last"), F.col(size)).when(
+        F.col("_place") == F.col("_plan._last"), part)
+    taken = F.col("_plan._whole") * F.col(size) + F.coalesce(once_more, F.lit(0))
+    return docs.join(small(plan), "_source").withColumns(
+        {"source_size": F.col("_plan.source_size"), "target": F.col("_plan.target"), "taken": taken.cast("long")}
+    ).drop("_source", "_place", "_plan")
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
