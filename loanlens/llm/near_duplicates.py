@@ -13,9 +13,11 @@ bucket, pairs from the buckets are checked exactly, and classes are the
 connected components of the pairs that pass.
 
 Copies (texts with the same words) are folded into one before any of that, and
-a bucket never gives all its pairs unless it is small: a large one links each
-member to two hubs, the same ones in all bands, so a template with a million
-variants costs some million checks.
+a bucket never gives all its pairs as rows unless it is small: a large one links
+each member to two hubs, the same ones in all bands, so a template with a million
+variants costs some million checks. Members that the hubs leave outside the
+bucket's largest class are then compared with all others of the bucket, block
+by block.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,6 +42,9 @@ BANDS = 25
 ROWS = 5
 # Buckets up to this size give all their pairs.
 SMALL_BUCKET = 8
+# Members of a large bucket are compared in blocks of about so many texts, or bytes of shingles.
+BLOCK_ROWS = 2000
+BLOCK_BYTES = 8 << 20
 
 # Cumulative probabilities of 0, 1, 2, ... darts in a cell that holds one on average.
 _DARTS = np.cumsum(np.exp(-1) / np.cumprod([1.0, *range(1, 18)]))
@@ -124,12 +129,71 @@ def _close_pairs(batches, similarity: float):
             pa.array(keep, pa.bool_()))
 
 
-def _candidates(reps: DataFrame) -> DataFrame:
-    """Pairs (a, b), a < b, of texts that share a bucket; all pairs of small ones, two hubs else."""
+def _shared(x: list[np.ndarray], y: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set of ``x`` has in common with each of ``y``."""
+    values, at = np.unique(np.concatenate([*x, *y]), return_inverse=True)
+    x_of, y_of = (np.repeat(np.arange(len(z)), [len(v) for v in z]) for z in (x, y))
+    x_at, y_at = at[:len(x_of)], at[len(x_of):]
+    held = np.bincount(y_at, minlength=len(values))
+    # Shingles that many sets hold are counted by matrix products, the others one by one.
+    often = held * 50 >= len(y)
+    column = np.cumsum(often) - 1
+    both = np.zeros((len(x), len(y)), np.float32)
+    for start in range(0, int(often.sum()), 1024):
+        sides = []
+        for z, of, place in ((x, x_of, x_at), (y, y_of, y_at)):
+            here = often[place] & (column[place] >= start) & (column[place] < start + 1024)
+            side = np.zeros((len(z), 1024), np.float32)
+            side[of[here], column[place[here]] - start] = 1
+            sides.append(side)
+        both += sides[0] @ sides[1].T
+    first = np.cumsum(held) - held
+    holders = y_of[np.argsort(y_at, kind="stable")]
+    rare = ~often[x_at] & (held[x_at] > 0)
+    x_of, x_at = x_of[rare], x_at[rare]
+    for start in range(0, len(x_at), 1 << 16):
+        of, place = x_of[start:start + (1 << 16)], x_at[start:start + (1 << 16)]
+        n = held[place]
+        nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        np.add.at(both, (np.repeat(of, n), holders[np.repeat(first[place], n) + nth]), 1)
+    return both
+
+
+def _links(block: pa.Table, similarity: float) -> pa.Table:
+    """Links (a, b) that join the components of all close pairs between a block's two sides."""
+    component, first = np.unique(block.column("component").to_numpy(), return_inverse=True)
+    sets = [np.frombuffer(v.as_buffer(), np.uint32) for v in block.column("set")]
+    side = block.column("outside").to_numpy()
+    x, y = np.flatnonzero(side), np.flatnonzero(~side)
+    links = []
+    if len(x) and len(y):
+        both = _shared([sets[i] for i in x], [sets[i] for i in y])
+        size = np.array([len(v) for v in sets])
+        i, j = np.nonzero((both > 0) & (both >= similarity * (size[x][:, None] + size[y][None, :] - both)))
+        links = np.unique(np.stack((first[x[i]], first[y[j]])), axis=1)
+    label = np.arange(len(component))
+    while len(links):
+        least = label.copy()
+        np.minimum.at(least, links[0], label[links[1]])
+        np.minimum.at(least, links[1], label[links[0]])
+        if (least == label).all():
+            break
+        label = least
+    moved = np.flatnonzero(label != np.arange(len(component)))
+    kind = block.schema.field("component").type
+    return pa.table({"a": pa.array(component[label[moved]]).cast(kind), "b": pa.array(component[moved]).cast(kind)})
+
+
+def _meetings(reps: DataFrame) -> DataFrame:
+    """The members of each bucket of two or more texts, with its size and its two hubs."""
     keys = reps.select("rep", F.explode("bands").alias("key"))
     buckets = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("rep").alias("lo"),
                                       F.max("rep").alias("hi")).filter("n > 1")
-    met = reuse(keys.join(buckets, "key"))
+    return keys.join(buckets, "key")
+
+
+def _candidates(met: DataFrame) -> DataFrame:
+    """Pairs (a, b), a < b, of texts that share a bucket; all pairs of small ones, two hubs else."""
     hubs = met.select(F.explode(F.array(F.struct(F.col("lo").alias("a"), F.col("rep").alias("b")),
                                         F.struct(F.col("rep").alias("a"), F.col("hi").alias("b")))).alias("p"))
     small = met.filter(F.col("n").between(4, SMALL_BUCKET)).select("key", "rep")
@@ -137,6 +201,52 @@ def _candidates(reps: DataFrame) -> DataFrame:
     return hubs.select("p.a", "p.b").unionByName(pairs.select("a", "b")).filter("a < b").distinct()
 
 
+def _components(pairs: DataFrame) -> DataFrame:
+    return connected_components(
+        pairs.select(F.explode(F.array("a", "b")).alias("node"), F.concat_ws("-", "a", "b").alias("token")))
+
+
+def _join_large_buckets(met: DataFrame, sets: DataFrame, linked: DataFrame, similarity: float) -> DataFrame:
+    """``linked`` (node, component) after all pairs of the large buckets are taken into account.
+
+    Two texts of different components aren't both in the bucket's largest one,
+    so it is enough to compare the members outside of that with all.
+    """
+    known = sets.select("id", F.octet_length("set").alias("bytes")).join(linked, F.col("id") == F.col("node"), "left").select(
+        F.col("id").alias("rep"), "bytes", F.coalesce("component", "id").alias("component"))
+    members = met.filter(F.col("n") > SMALL_BUCKET).select("key", "rep").join(known, "rep")
+    parts = members.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("bytes"))
+
+    def blocks(n: Column, size: Column) -> Column:
+        return F.ceil(F.greatest(n / BLOCK_ROWS, size / BLOCK_BYTES)).cast("int")
+
+    split = reuse(parts.groupBy("key").agg(
+        F.max(F.struct("n", "bytes", "component")).alias("main"), F.sum("n").alias("n"), F.sum("bytes").alias("bytes"),
+    ).filter("n > main.n").select(
+        "key", F.col("main.component").alias("main"), blocks(F.col("n"), F.col("bytes")).alias("ys"),
+        blocks(F.col("n") - F.col("main.n"), F.col("bytes") - F.col("main.bytes")).alias("xs")))
+    if split.isEmpty():
+        return linked
+
+    rows = members.join(split, "key").join(sets.select(F.col("id").alias("rep"), "set"), "rep")
+    deal = F.xxhash64("rep")
+    outside = rows.filter("component != main").select(
+        "key", F.pmod(deal, "xs").cast("int").alias("x"), F.explode(F.sequence(F.lit(0), F.col("ys") - 1)).alias("y"),
+        F.lit(True).alias("outside"), "component", "set")
+    everyone = rows.select(
+        "key", F.explode(F.sequence(F.lit(0), F.col("xs") - 1)).alias("x"), F.pmod(deal, "ys").cast("int").alias("y"),
+        F.lit(False).alias("outside"), "component", "set")
+    ids = T.StructType([T.StructField(x, linked.schema["component"].dataType) for x in "ab"])
+
+    def links(block: pa.Table) -> pa.Table:
+        return _links(block, similarity)
+
+    joined = _components(outside.unionByName(everyone).groupBy("key", "x", "y").applyInArrow(links, ids)).select(
+        F.col("node").alias("old"), F.col("component").alias("new"))
+    return known.select(F.col("rep").alias("node"), "component").join(
+        joined, F.col("component") == F.col("old"), "left").select("node", F.coalesce("new", "component").alias("component"))
+
+
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE,
                            similarity: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS,
                            counted: bool = False) -> DataFrame:
@@ -154,7 +264,8 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
         partial(_signature_columns, shingle=shingle, bands=bands, rows=rows, counted=counted)).drop("_text"))
     known = signed.filter("id IS NOT NULL AND copy IS NOT NULL")
     reps = reuse(known.groupBy("copy").agg(F.min("id").alias("rep"), F.first("bands").alias("bands")))
-    pairs = reuse(_candidates(reps))
+    met = reuse(_meetings(reps))
+    pairs = reuse(_candidates(met))
 
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = reuse(add_columns(base.join(nodes, "id"), "_text", T.StructType([T.StructField("set", T.BinaryType())]),
@@ -162,8 +273,7 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     a, b = (sets.select(F.col("id").alias(x), F.col("set").alias(f"{x}_set")) for x in "ab")
     ids = T.StructType([T.StructField(x, signed.schema["id"].dataType) for x in "ab"])
     close = pairs.join(b, "b").join(a, "a").mapInArrow(partial(_close_pairs, similarity=similarity), ids)
-    linked = connected_components(
-        close.select(F.explode(F.array("a", "b")).alias("node"), F.concat_ws("-", "a", "b").alias("token")))
+    linked = _join_large_buckets(met, sets, _components(close), similarity)
 
     classes = reps.select("copy", "rep").join(linked, F.col("rep") == F.col("node"), "left").select(
         "copy", F.coalesce("component", "rep").alias("class"))
