@@ -28,7 +28,11 @@ DATE = r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])"
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 PHONE = (r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
          r"|\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])")
-CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
+# Card numbers are often followed by an expiry date or a security code, so the usual groupings come first.
+_FOURS = (r"[0-9]{4}(?:[ -](?![0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-]))[0-9]{4}(?![0-9])){3,}"
+          r"(?:[ -][0-9]{1,3}(?![0-9]|[ .-][0-9]))?")
+_USUAL = rf"(?:{_FOURS}|[0-9]{{4}}[ -][0-9]{{6}}[ -][0-9]{{4,5}}(?![0-9])|[0-9]{{13,19}}(?![0-9]))"
+CARD = rf"(?<![0-9])(?:{_USUAL}|[0-9](?:(?![ -]{_USUAL})[ -]?[0-9]){{12,18}}(?![0-9]))"
 ANY = "|".join((EMAIL, CREDENTIAL, IPV4, DATE, SOCIAL, PHONE, CARD))
 
 
@@ -90,12 +94,27 @@ def _valid_card(digits: Column) -> Column:
     return F.call_function("luhn_check", digits)
 
 
-def _card(key: Column, value: Column) -> Column:
+def _one_card(key: Column, value: Column) -> Column:
     digits = _digits(value)
     body = permute_digits(key, F.substr(digits, F.lit(1), F.length(digits) - 1))
     last = F.transform(F.array(body), lambda b: F.concat(b, F.filter(
         F.array(*[F.lit(str(i)) for i in range(10)]), lambda c: _valid_card(F.concat(b, c)))[0]))[0]
-    return F.when(_valid_card(digits), _refill(value, last)).otherwise(value)
+    return F.when(_valid_card(digits) & (F.length(digits) <= 19), _refill(value, last))
+
+
+def _card(key: Column, value: Column) -> Column:
+    """The card number in ``value``, or those among its groups of four digits, replaced."""
+    def step(at: Column, _: Column) -> Column:
+        four = F.substr(at.rest, F.lit(1), F.lit(19))
+        made = F.when(four.rlike("^[0-9]{4}([ -][0-9]{4}){3}$"), _one_card(key, four))
+        return F.transform(F.array(made), lambda m: F.struct(
+            F.concat(at.text, F.coalesce(F.concat(m, F.substr(at.rest, F.lit(20), F.lit(1))),
+                                         F.substr(at.rest, F.lit(1), F.lit(5)))).alias("text"),
+            F.substr(at.rest, F.when(m.isNull(), 6).otherwise(21)).alias("rest")))[0]
+
+    groups = F.aggregate(F.sequence(F.lit(1), F.length(value)), F.struct(F.lit("").alias("text"), value.alias("rest")),
+                         step, lambda at: at.text)
+    return F.coalesce(_one_card(key, value), F.when(value.rlike(f"^{_FOURS}$"), groups), value)
 
 
 def _phone(key: Column, value: Column) -> Column:
