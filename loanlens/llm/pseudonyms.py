@@ -21,7 +21,8 @@ ROUNDS = 8
 
 # What is looked for, most specific first. All digits are ASCII.
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
-CREDENTIAL = r"(?<=password=)[^\s\"']+|(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])|(?<=\")[0-9a-f]{32,64}(?=\")"
+CREDENTIAL = (r"(?<=[=\"' ])(?<=(?i:password)(?:=[\"']?| ?= ?[\"']))[^\s\"']+|(?<![A-Za-z0-9])(?i:AKIA)[0-9A-Za-z]{16}(?![A-Za-z0-9])"
+              r"|(?<![A-Za-z0-9])[0-9A-Fa-f]{32,64}(?![A-Za-z0-9])")
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 IPV4 = rf"(?<![0-9.])(?:{_OCTET}\.){{3}}{_OCTET}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])"
@@ -37,9 +38,8 @@ ANY = "|".join((EMAIL, CREDENTIAL, IPV4, DATE, SOCIAL, PHONE, CARD))
 
 
 def _whole(value: Column, pattern: str) -> Column:
-    # The match stands alone here, so what its pattern asks of the text around it holds or is left out.
-    bare = pattern.replace(r'(?<=password=)', "").replace(r'(?<=\")', "").replace(r'(?=\")', "")
-    return value.rlike(f"^(?:{bare})$")
+    # The match stands alone here, so what its pattern asks of the text around it holds.
+    return value.rlike(f"^(?:{pattern})$")
 
 
 def _number(key: Column, *parts: Column) -> Column:
@@ -151,18 +151,20 @@ def _email(key: Column, value: Column) -> Column:
 
 def _credential(key: Column, value: Column) -> Column:
     made = F.sha2(F.concat_ws("|", key, value), 256)
-    return F.when(value.startswith("AKIA"), F.concat(F.lit("AKIA"), F.upper(F.substring(made, 1, 16)))).otherwise(
+    made = F.when(value == F.upper(value), F.upper(made)).otherwise(made)
+    return F.when(value.rlike("^(?i:AKIA)"), F.concat(F.substring(value, 1, 4), F.substring(made, 1, 16))).otherwise(
         F.substr(made, F.lit(1), F.length(value)))
 
 
 KINDS: dict[str, tuple[str, Callable[[Column, Column], Column]]] = {
     "email": (EMAIL, _email), "ipv4": (IPV4, _ipv4), "date": (DATE, _date), "social": (SOCIAL, _social),
-    "card": (CARD, _card), "phone": (PHONE, _phone), "credential": (CREDENTIAL, _credential),
+    "card": (CARD, _card), "phone": (PHONE, _phone),
 }
 
 
 def _pseudonym(key: str, value: Column) -> Column:
-    out = value
+    # A password can look like anything, so what is nothing else is a credential.
+    out = _credential(F.lit(f"{key}|credential"), value)
     for name, (pattern, make) in reversed(KINDS.items()):
         out = F.when(_whole(value, pattern), make(F.lit(f"{key}|{name}"), value)).otherwise(out)
     return out
