@@ -1,13 +1,12 @@
 """Field extraction on the executors: pluggable extractors, entity flattening, field rows.
 
 An extractor is a plain function ``(content: bytes, mime_type: str) ->
-list[dict]`` returning entities ``{"type", "mention_text", "confidence",
-"page_refs": [{"page", "vertices": [{"x", "y"}]}]}``, chosen per processor.
-It runs inside ``mapInPandas`` over Arrow batches: Spark partitions the
-documents, and each task calls the extractor for its rows. A failing
-document becomes an ``error`` value instead of failing the task, so one bad
-file cannot stop a batch. Flattening and field rows are built-in
-expressions again.
+list[dict]`` returning entities in the layout of ``schemas.ENTITY`` (missing
+keys are null), chosen per processor. It runs inside ``mapInPandas`` over Arrow
+batches: Spark partitions the documents, and each task calls the extractor for
+its rows. A failing document becomes an ``error`` value instead of failing the
+task, so one bad file cannot stop a batch. Flattening and field rows are
+built-in expressions again.
 """
 
 from __future__ import annotations
@@ -20,42 +19,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loanlens import schemas
 from loanlens.operators.intake import hex_id
 
-VERTEX = T.StructType([T.StructField("x", T.IntegerType()), T.StructField("y", T.IntegerType())])
-PAGE_REF = T.StructType([T.StructField("page", T.LongType()), T.StructField("vertices", T.ArrayType(VERTEX))])
-ENTITY = T.StructType([
-    T.StructField("type", T.StringType()),
-    T.StructField("mention_text", T.StringType()),
-    T.StructField("confidence", T.DoubleType()),
-    T.StructField("page_refs", T.ArrayType(PAGE_REF)),
-])
-RESULT_FIELDS = [T.StructField("entities", T.ArrayType(ENTITY)), T.StructField("error", T.StringType())]
+RESULT_FIELDS = [T.StructField("entities", T.ArrayType(schemas.ENTITY)), T.StructField("error", T.StringType())]
 
 Extractor = Callable[[bytes, str], list[dict]]
 
-# "label: value" lines; a line "--- page N ---" starts page N.
-_LINE = re.compile(r"^\s*([A-Za-z][A-Za-z0-9_ ]*?)\s*:\s*(.*?)\s*$")
-_PAGE = re.compile(r"^-+\s*page\s+(\d+)\s*-+$", re.IGNORECASE)
-
-
-def text_label_extractor(content: bytes, mime_type: str) -> list[dict]:
-    """Default extractor for text documents: every ``label: value`` line is an
-    entity (label lower-cased, spaces to underscores) with confidence 1.0 on
-    its page. Binary formats yield no entities; OCR extractors plug in here."""
-    if not (mime_type or "").startswith("text/"):
-        return []
-    page, out = 1, []
-    for line in content.decode("utf-8", errors="replace").splitlines():
-        m = _PAGE.match(line.strip())
-        if m:
-            page = int(m.group(1))
-            continue
-        m = _LINE.match(line)
-        if m:
-            out.append({"type": m.group(1).strip().lower().replace(" ", "_"), "mention_text": m.group(2),
-                        "confidence": 1.0, "page_refs": [{"page": page, "vertices": None}]})
-    return out
+# A recognised field in a searchable text: "[q] name: value", q being the confidence in percent.
+_FIELD = re.compile(r"\[([0-9]{1,3})\] ([^:]+): (.*)", re.DOTALL)
+
+
+def searchable_text_extractor(content: bytes, mime_type: str) -> list[dict]:
+    """Default extractor, for files that were converted to searchable text: every
+    line ``[q] name: value`` is an entity of confidence q/100. Stored media types
+    are those of the scans, so they don't count. Other bytes than UTF-8 fail;
+    OCR extractors plug in here."""
+    found = (_FIELD.fullmatch(line) for line in content.decode("utf-8").split("\n"))
+    return [{"type": m[2], "mention_text": m[3], "confidence": int(m[1]) / 100} for m in found if m and int(m[1]) <= 100]
 
 
 def extract_entities(docs: DataFrame, extractors: dict[str, Extractor], default: str = "form") -> DataFrame:
@@ -74,7 +55,7 @@ def extract_entities(docs: DataFrame, extractors: dict[str, Extractor], default:
             for content, mime, proc in zip(pdf["content"], pdf["mime_type"], pdf["processor"]):
                 fn = extractors.get(proc) or extractors.get(default)
                 try:
-                    if content is None:
+                    if not content:
                         raise ValueError("no file content")
                     entities.append(fn(bytes(content), mime or "application/octet-stream"))
                     errors.append(None)
@@ -90,13 +71,14 @@ def extract_entities(docs: DataFrame, extractors: dict[str, Extractor], default:
 
 
 def flatten_entities(results: DataFrame) -> DataFrame:
-    """One row per entity: position, field name, text, confidence, first page
-    reference (0 without one) and that reference's polygon as JSON (else null)."""
+    """One row per entity: position, field name, text, confidence, page of the first
+    page reference (0 without one) and that reference's polygon as JSON (else null)."""
     keys = [c for c in results.columns if c not in ("entities", "error")]
-    e = results.select(*keys, F.posexplode("entities").alias("entity_index", "e"))
-    first = F.try_element_at(F.col("e.page_refs"), F.lit(1))
-    polygon = F.when(F.size(F.coalesce(first["vertices"], F.array())) > 0,
-                     F.to_json(F.struct(first["vertices"].alias("vertices"))))
+    e = results.select(*keys, F.posexplode("entities").alias("entity_index", "e")).filter(F.col("e").isNotNull())
+    first = F.try_element_at(F.col("e.page_anchor.page_refs"), F.lit(1))
+    corners = F.transform(first["bounding_poly"]["vertices"], lambda v: F.struct(
+        F.coalesce(v["x"], F.lit(0)).alias("x"), F.coalesce(v["y"], F.lit(0)).alias("y")))
+    polygon = F.when(F.size(corners) > 0, F.to_json(F.struct(corners.alias("vertices"))))
     return e.select(*keys, "entity_index", F.col("e.type").alias("field_name"), F.col("e.mention_text").alias("value"),
                     F.col("e.confidence").alias("confidence"),
                     F.coalesce(first["page"], F.lit(0)).cast("long").alias("page_number"),

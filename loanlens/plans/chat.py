@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions import messages as msg
 from loanlens.functions.rules import display_name
+from loanlens.functions.time import utc_month
 from loanlens.plans.checklist import required_documents_sql, document_checklist
 from loanlens.sources.tables import read_table
 
@@ -143,3 +144,29 @@ k AS (SELECT DISTINCT case_id FROM loan_cases)
 SELECT request_id, CAST(position AS INTEGER) AS position, m.case_id, k.case_id IS NOT NULL AS known
 FROM m LEFT JOIN k ON k.case_id = m.case_id
 """
+
+
+def chatbot_deflection(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, the chat sessions about an application's status and how many of them needed no person.
+
+    A session counts in the month of its first status call; it needed a person if it was ever escalated.
+    """
+    calls = read_table(spark, root, "chat_inquiries").filter(F.col("session_id").isNotNull()).select(
+        "session_id", "received_at", F.col("request.fulfillmentInfo.tag").alias("tag"))
+    sessions = calls.filter(F.col("tag").isin("get_case_status", "escalate_to_human")).groupBy("session_id").agg(
+        F.min(F.when(F.col("tag") == "get_case_status", F.col("received_at"))).alias("first_at"),
+        F.bool_or(F.col("tag") == "escalate_to_human").alias("escalated")).filter(F.col("first_at").isNotNull())
+    months = sessions.groupBy(utc_month(F.col("first_at")).alias("month")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_if(~F.col("escalated")).alias("deflected"))
+    return months.withColumn("deflection_rate", F.col("deflected") / F.col("sessions")).withColumn(
+        "target_met", F.col("deflection_rate") >= 0.5)
+
+
+CHATBOT_DEFLECTION_SQL = """
+WITH s AS (SELECT session_id, min(received_at) FILTER (request.fulfillmentInfo.tag = 'get_case_status') AS t,
+                  count_if(request.fulfillmentInfo.tag = 'escalate_to_human') AS e
+           FROM chat_inquiries WHERE session_id IS NOT NULL GROUP BY 1)
+SELECT CAST(date_trunc('month', timezone('UTC', t)) AS DATE) AS month, count(*) AS sessions, count_if(e = 0) AS deflected,
+       count_if(e = 0) / count(*) AS deflection_rate, count_if(e = 0) / count(*) >= 0.5 AS target_met
+FROM s WHERE t IS NOT NULL GROUP BY 1
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.time import seconds_between
 from loanlens.operators import scoring, status
+from loanlens.operators.extractor import flatten_entities
 from loanlens.operators.quantiles import percentiles_with_totals
 from loanlens.sources.tables import read_table
 
@@ -239,3 +240,19 @@ WITH n AS (SELECT case_id, document_id, lower(trim(regexp_replace(value, '\s+',
 SELECT case_id, list_sort(list_distinct(list(name))) AS names, count(DISTINCT document_id) AS documents
 FROM n GROUP BY case_id HAVING count(DISTINCT name) >= 2
 """
+
+
+def extractor_output_flattening(spark: SparkSession, root: str) -> DataFrame:
+    """One row per entity that the extraction service returned, in its order."""
+    return flatten_entities(read_table(spark, root, "extractor_results"))
+
+
+EXTRACTOR_OUTPUT_FLATTENING_SQL = """
+WITH e AS (SELECT * EXCLUDE entities, unnest(entities) AS e, unnest(range(len(entities))) AS i FROM extractor_results),
+p AS (SELECT *, e.page_anchor.page_refs[1] AS ref FROM e WHERE e IS NOT NULL)
+SELECT result_id, case_id, document_id, processor_id, processed_at, CAST(i AS INTEGER) AS entity_index, e.type AS field_name,
+       e.mention_text AS value, e.confidence AS confidence, coalesce(ref.page, 0) AS page_number,
+       CASE WHEN len(ref.bounding_poly.vertices) > 0 THEN '{"vertices":[' || list_aggregate(list_transform(ref.bounding_poly.vertices,
+            lambda v: '{"x":' || coalesce(v.x, 0) || ',"y":' || coalesce(v.y, 0) || '}'), 'string_agg', ',') || ']}' END AS bounding_box
+FROM p
+"""

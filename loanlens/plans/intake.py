@@ -9,10 +9,10 @@ adding rows, and requests already answered in an earlier batch are skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.functions.time import ISO_UTC_OPTIONS, iso_utc_text, utc
+from loanlens.functions.time import ISO_UTC_OPTIONS, iso_utc_text
 from loanlens.operators import corrections
 from loanlens.operators.audit import AUDIT_COLUMNS
 from loanlens.operators.intake import (file_extension, first_per_key, hex_id, number_cases, unique_hex_ids,
@@ -85,29 +85,29 @@ def audit_events(df: DataFrame, event_type: str, actor: F.Column, payload: F.Col
         (F.col("user_agent") if "user_agent" in df.columns else F.lit(None).cast("string")).alias("user_agent"))
 
 
-def _earlier_batches(spark: SparkSession, out: str, table: str, batch_id: str) -> DataFrame | None:
+def earlier_batches(spark: SparkSession, out: str, table: str, batch_id: str) -> DataFrame | None:
     return other_batches(spark, f"{out}/{table}", "batch", batch_id)
 
 
 def _unanswered(spark: SparkSession, requests: DataFrame, out: str, table: str, batch_id: str) -> DataFrame:
-    done = _earlier_batches(spark, out, table, batch_id)
+    done = earlier_batches(spark, out, table, batch_id)
     if done is None:
         return requests
     return requests.join(done.select("request_id"), "request_id", "left_anti")
 
 
-def _write_batch(df: DataFrame, out: str, table: str, batch_id: str) -> None:
+def write_batch(df: DataFrame, out: str, table: str, batch_id: str) -> None:
     df.write.mode("overwrite").parquet(f"{out}/{table}/batch={batch_id}")
 
 
-def _write_stored(df: DataFrame, out: str, table: str, batch_id: str, name: str) -> None:
+def write_stored(df: DataFrame, out: str, table: str, batch_id: str, name: str) -> None:
     """Write rows of the stored table ``name``; those that lack a required column go to ``{table}_incomplete``."""
     whole, incomplete = split_required(df, name)
-    _write_batch(whole, out, table, batch_id)
-    _write_batch(incomplete, out, f"{table}_incomplete", batch_id)
+    write_batch(whole, out, table, batch_id)
+    write_batch(incomplete, out, f"{table}_incomplete", batch_id)
 
 
-def _record(columns: list[str]) -> F.Column:
+def whole_record(columns: list[str]) -> F.Column:
     """The whole record as JSON text, nulls included."""
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false", **ISO_UTC_OPTIONS})
 
@@ -116,10 +116,10 @@ def run_case_intake(spark: SparkSession, root: str, out: str, batch_id: str) ->
     """Answer new create-case requests and write cases, rejects, audit events and results."""
     requests = _unanswered(spark, read_table(spark, root, "case_requests"), out, "case_results", batch_id)
     cases = read_table(spark, root, "loan_cases").select("case_id")
-    earlier = _earlier_batches(spark, out, "cases", batch_id)
+    earlier = earlier_batches(spark, out, "cases", batch_id)
     if earlier is not None:
         cases = cases.unionByName(earlier.select("case_id"))
-    before = _earlier_batches(spark, out, "case_results", batch_id)
+    before = earlier_batches(spark, out, "case_results", batch_id)
     if before is not None:
         before = before.filter(F.col("outcome") == "created").select("idempotency_key", "case_id")
     res = case_intake_frame(requests, cases, before).cache()
@@ -127,14 +127,14 @@ def run_case_intake(spark: SparkSession, root: str, out: str, batch_id: str) ->
     case_rows = created.select("case_id", "member_id", "loan_type", "loan_amount", "status", "created_at",
                                "updated_at", "member_contact_email",
                                "member_contact_phone", "source_channel", "metadata")
-    payload = _record(case_rows.columns)
+    payload = whole_record(case_rows.columns)
     audit = audit_events(created, "CASE_CREATED", F.col("member_id"), payload, F.col("created_at"),
                          F.col("case_id"))
-    _write_stored(case_rows, out, "cases", batch_id, "loan_cases")
-    _write_batch(res.filter(F.col("outcome") == "rejected").select("request_id", "received_at", "error"),
+    write_stored(case_rows, out, "cases", batch_id, "loan_cases")
+    write_batch(res.filter(F.col("outcome") == "rejected").select("request_id", "received_at", "error"),
                  out, "case_rejects", batch_id)
-    _write_batch(audit, out, "audit_log", batch_id)
-    _write_batch(res.select(*CASE_RESULT_COLUMNS, "idempotency_key"), out, "case_results", batch_id)
+    write_batch(audit, out, "audit_log", batch_id)
+    write_batch(res.select(*CASE_RESULT_COLUMNS, "idempotency_key"), out, "case_results", batch_id)
     res.unpersist()
     return spark.read.parquet(f"{out}/case_results/batch={batch_id}")
 
@@ -155,9 +155,9 @@ def document_intake_frame(uploads: DataFrame, cases: DataFrame, documents: DataF
                        F.length("content").cast("long").alias("file_size_bytes"))
     known = cases.select("case_id").distinct().withColumn("_known", F.lit(True))
     u = u.join(known, "case_id", "left")
-    error = (F.when(F.col("file_hash_sha256").isNull(), F.lit("No file provided"))
-             .when(F.col("_known").isNull(),
-                   F.concat(F.lit("Case not found: "), F.coalesce(F.col("case_id"), F.lit("None")))))
+    error = (F.when(F.col("_known").isNull(),
+                    F.concat(F.lit("Case not found: "), F.coalesce(F.col("case_id"), F.lit("None"))))
+             .when(F.col("file_hash_sha256").isNull(), F.lit("No file provided")))
     u = reuse(u.withColumn("error", error))
     ok = u.filter(F.col("error").isNull())
     stored = (documents.filter(F.col("file_hash_sha256").isNotNull())
@@ -218,7 +218,7 @@ def run_document_intake(spark: SparkSession, root: str, out: str, batch_id: str,
     events, audit events and results for the batch."""
     uploads = _unanswered(spark, read_table(spark, root, "document_uploads"), out, "document_results", batch_id)
     documents = read_table(spark, root, "case_documents")
-    earlier = _earlier_batches(spark, out, "documents", batch_id)
+    earlier = earlier_batches(spark, out, "documents", batch_id)
     if earlier is not None:
         documents = documents.unionByName(earlier.select(*documents.columns))
     res = document_intake_frame(uploads, read_table(spark, root, "loan_cases"), documents, bucket).cache()
@@ -227,14 +227,14 @@ def run_document_intake(spark: SparkSession, root: str, out: str, batch_id: str,
                           "uploaded_at", F.lit("UPLOADED").alias("status"), "file_hash_sha256")
     files = new.select("request_id", "gcs_uri", "mime_type").join(
         uploads.select("request_id", "content"), "request_id").drop("request_id")
-    payload = _record(doc_rows.columns)
+    payload = whole_record(doc_rows.columns)
     audit = audit_events(new.withColumn("status", F.lit("UPLOADED")), "DOCUMENT_UPLOADED", F.lit("system"),
                          payload, F.col("uploaded_at"), F.col("document_id"))
-    _write_stored(doc_rows, out, "documents", batch_id, "case_documents")
-    _write_batch(files, out, "files", batch_id)
-    _write_batch(upload_events(doc_rows), out, "upload_events", batch_id)
-    _write_batch(audit, out, "audit_log", batch_id)
-    _write_batch(res.select(*DOCUMENT_RESULT_COLUMNS), out, "document_results", batch_id)
+    write_stored(doc_rows, out, "documents", batch_id, "case_documents")
+    write_batch(files, out, "files", batch_id)
+    write_batch(upload_events(doc_rows), out, "upload_events", batch_id)
+    write_batch(audit, out, "audit_log", batch_id)
+    write_batch(res.select(*DOCUMENT_RESULT_COLUMNS), out, "document_results", batch_id)
     res.unpersist()
     return spark.read.parquet(f"{out}/document_results/batch={batch_id}")
 
@@ -289,15 +289,15 @@ def run_review_intake(spark: SparkSession, root: str, out: str, batch_id: str) -
     changes = reviews.select(F.col("case_id").alias("entity_id"), F.lit("case").alias("entity"),
                              F.lit("READY_FOR_DECISION").alias("status"), F.col("received_at").alias("ts"),
                              F.unix_micros("received_at").alias("seq"))
-    payload = _record(["case_id", "document_id", "reviewer_id", "approval_status", "field_corrections"])
+    payload = whole_record(["case_id", "document_id", "reviewer_id", "approval_status", "field_corrections"])
     audit = audit_events(reviews.withColumn("forwarded_for", F.lit(None).cast("string"))
                          .withColumn("remote_addr", F.lit(None).cast("string")),
                          "REVIEW_COMPLETED", F.col("reviewer_id"), payload, F.col("received_at"), F.col("request_id"))
-    _write_batch(review_corrections(reviews), out, "field_corrections", batch_id)
-    _write_batch(rejects, out, "correction_rejects", batch_id)
-    _write_batch(changes.filter(F.col("entity_id").isNotNull()), out, "status_changes", batch_id)
-    _write_batch(audit.select("event_id", *AUDIT_COLUMNS), out, "audit_log", batch_id)
-    _write_batch(review_receipts(reviews), out, "review_receipts", batch_id)
+    write_batch(review_corrections(reviews), out, "field_corrections", batch_id)
+    write_batch(rejects, out, "correction_rejects", batch_id)
+    write_batch(changes.filter(F.col("entity_id").isNotNull()), out, "status_changes", batch_id)
+    write_batch(audit.select("event_id", *AUDIT_COLUMNS), out, "audit_log", batch_id)
+    write_batch(review_receipts(reviews), out, "review_receipts", batch_id)
     return spark.read.parquet(f"{out}/review_receipts/batch={batch_id}")
 
 
@@ -343,66 +343,3 @@ SELECT r.request_id,
 FROM r LEFT JOIN ok USING (request_id) LEFT JOIN num n1 ON n1.request_id = r.request_id
 LEFT JOIN num n2 ON n2.request_id = ok.first_req
 """
-
-
-def register_uri_documents(refs: DataFrame, cases: DataFrame, documents: DataFrame,
-                           files: DataFrame | None = None, registered_at=None) -> DataFrame:
-    """Register files already in object storage from (case_id, gcs_uri, document_type) refs.
-
-    Outcome per ref: rejected ('Case not found: ...' or 'Invalid URI: ...'),
-    duplicate (the case already has a document with that URI: its smallest
-    id, or another ref of the same case and URI registers it under the smallest
-    type) or registered (a new collision-free ``doc-`` id). When ``files``
-    (``binaryFile`` rows: path, length, content) is given, size and SHA-256 come
-    from the stored bytes; otherwise they stay null, as for rows registered by URI.
-    """
-    at = utc(registered_at) if registered_at is not None else None
-    r = refs.select("case_id", "gcs_uri", "document_type").dropDuplicates()
-    known = cases.select("case_id").distinct().withColumn("_known", F.lit(True))
-    r = r.join(known, "case_id", "left")
-    rest = F.when(F.col("gcs_uri").startswith("gs://"), F.substring(F.col("gcs_uri"), 6, 1 << 30))
-    slash = F.instr(rest, "/")
-    uri_ok = F.coalesce((slash > 0) & (F.length(F.substring(rest, slash + 1, 1 << 30)) > 0), F.lit(False))
-    r = reuse(r.withColumn("error", F.when(F.col("_known").isNull(),
-                                           F.concat(F.lit("Case not found: "), F.coalesce("case_id", F.lit("None"))))
-                           .when(~uri_ok, F.concat(F.lit("Invalid URI: "), F.coalesce("gcs_uri", F.lit("None"))))))
-    existing = documents.groupBy("case_id", "gcs_uri").agg(F.min("document_id").alias("_existing"))
-    ok = r.filter(F.col("error").isNull()).join(existing, ["case_id", "gcs_uri"], "left")
-    dup = ok.filter(F.col("_existing").isNotNull()).withColumn("document_id", F.col("_existing")) \
-        .withColumn("outcome", F.lit("duplicate"))
-    pair = ["case_id", "gcs_uri"]
-    new = ok.filter(F.col("_existing").isNull())
-    ids = new.groupBy(*pair).agg(F.min(F.coalesce("document_type", F.lit("unknown"))).alias("_type")).withColumn(
-        "_ref", F.concat_ws("|", *pair))
-    ids = unique_hex_ids(ids, documents.select("document_id"), "_ref", "doc-", 12, "document_id").drop("_ref")
-    # A null type and the text 'unknown' are the same type: one of the two refs registers.
-    first = F.row_number().over(Window.partitionBy(*pair, F.coalesce("document_type", F.lit("unknown"))).orderBy("document_type")) == 1
-    new = new.withColumn("_first", first).join(ids, pair).withColumn("outcome", F.when(
-        F.col("_first") & (F.coalesce("document_type", F.lit("unknown")) == F.col("_type")), "registered").otherwise(
-        "duplicate")).drop("_type", "_first")
-    acc = new.unionByName(dup.select(*new.columns))
-    if files is not None:
-        f = files.select(F.col("path").alias("gcs_uri"), F.col("length").alias("file_size_bytes"),
-                         F.sha2("content", 256).alias("file_hash_sha256"))
-        acc = acc.join(f, "gcs_uri", "left")
-    else:
-        acc = acc.withColumn("file_size_bytes", F.lit(None).cast("long")) \
-            .withColumn("file_hash_sha256", F.lit(None).cast("string"))
-    acc = acc.select("outcome", F.lit(None).cast("string").alias("error"), "case_id", "document_id",
-                     F.coalesce("document_type", F.lit("unknown")).alias("document_type"), "gcs_uri",
-                     "file_size_bytes", "file_hash_sha256",
-                     (F.lit(at) if at else F.current_timestamp()).alias("uploaded_at"),
-                     F.lit("UPLOADED").alias("status"))
-    rej = r.filter(F.col("error").isNotNull()).select(
-        F.lit("rejected").alias("outcome"), "error", "case_id", F.lit(None).cast("string").alias("document_id"),
-        "document_type", "gcs_uri", F.lit(None).cast("long").alias("file_size_bytes"),
-        F.lit(None).cast("string").alias("file_hash_sha256"), F.lit(None).cast("timestamp").alias("uploaded_at"),
-        F.lit(None).cast("string").alias("status"))
-    return acc.unionByName(rej)
-
-
-def uri_registration(spark: SparkSession, root: str) -> DataFrame:
-    """Register the stored files that ``uri_references`` names as case documents."""
-    refs = spark.read.parquet(f"{root}/uri_references.parquet")
-    return register_uri_documents(refs, read_table(spark, root, "loan_cases"), read_table(spark, root, "case_documents"),
-                                  registered_at="2025-01-01T00:00:00Z")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from loanlens.functions.jsontext import WAREHOUSE_JOB, parse_object
 from loanlens.functions.time import MICROS_PER_HOUR, floor_time, parse_utc_text, utc, utc_date, utc_month
 from loanlens.operators.quantiles import percentiles_with_totals
+from loanlens.session import checkpoint_root
 from loanlens.sources.tables import read_if_exists, read_table
 
 # Runbook alert levels: server error rate above which a service is Critical,
@@ -194,6 +196,20 @@ def top_slot_queries(spark: SparkSession, root: str, user: str = "etl-svc@lender
     return top.select("rank", "job_id", "query", "total_slot_ms", "total_bytes_processed")
 
 
+TOP_SLOT_QUERIES_SQL = """
+WITH j AS (SELECT CASE WHEN json_valid(payload) THEN payload END AS p FROM platform_log
+           WHERE service = 'warehouse' AND principal = 'etl-svc@lender.example.com'),
+q AS (SELECT json_extract_string(p, '$.job_id') AS job_id, json_extract_string(p, '$.query') AS query,
+             CAST(json_extract_string(p, '$.total_slot_ms') AS BIGINT) AS total_slot_ms,
+             CAST(json_extract_string(p, '$.total_bytes_processed') AS BIGINT) AS total_bytes_processed,
+             CAST(json_extract_string(p, '$.creation_time') AS TIMESTAMPTZ) AS created FROM j WHERE json_type(p) = 'OBJECT')
+SELECT CAST(row_number() OVER (ORDER BY total_slot_ms DESC NULLS LAST, job_id) AS INTEGER) AS rank, job_id, query, total_slot_ms,
+       total_bytes_processed
+FROM q WHERE created > TIMESTAMPTZ '2025-01-01 00:00:00+00' - INTERVAL 1 HOUR AND created <= TIMESTAMPTZ '2025-01-01 00:00:00+00'
+ORDER BY rank LIMIT 10
+"""
+
+
 def access_log_archive(spark: SparkSession, root: str) -> DataFrame:
     """Log entries recording audit or data access: audit log names and every
     warehouse and object-store entry, with their UTC archive day."""
@@ -222,3 +238,40 @@ def archive_access_logs(spark: SparkSession, root: str, archive_dir: str) -> Dat
     rows = rows.cache()
     rows.write.mode("append").partitionBy("archive_day").parquet(archive_dir)
     return rows
+
+
+# Published targets per service: least availability, or most seconds at the 95th percentile.
+SERVICE_TARGETS = {"api": ("availability", 0.995), "worker": ("p95_latency_s", 30.0), "chat": ("p95_latency_s", 2.0)}
+# Size of the latency sketches: their error stays well below 1 % of the ranks, merged or not.
+SKETCH_SIZE = 1000
+
+
+def hourly_summaries(log: DataFrame) -> DataFrame:
+    """Per service and UTC hour: requests, failed ones, and a KLL sketch of the latencies (null without any)."""
+    latency = F.when(~F.isnan("latency_s"), F.col("latency_s"))
+    return log.filter(F.col("service").isin(*SERVICE_TARGETS)).groupBy(
+        "service", floor_time(F.col("ts"), MICROS_PER_HOUR).alias("hour")).agg(
+        F.count("http_status").alias("requests"), F.count_if(F.col("http_status") >= 500).alias("errors"),
+        F.count(latency).alias("measured"), F.kll_sketch_agg_double(latency, SKETCH_SIZE).alias("latencies"))
+
+
+def monthly_service_levels(hours: DataFrame) -> DataFrame:
+    """Availability and 95th-percentile latency per month and service, from hourly summaries alone."""
+    months = hours.groupBy(utc_month(F.col("hour")).alias("month"), "service").agg(
+        F.sum("requests").alias("requests"), F.sum("errors").alias("errors"), F.sum("measured").alias("measured"),
+        F.kll_merge_agg_double(F.when(F.col("measured") > 0, F.col("latencies")), SKETCH_SIZE).alias("latencies"))
+    p95 = F.when(F.col("measured") > 0, F.kll_sketch_get_quantile_double("latencies", F.lit(0.95)))
+    out = months.select("month", "service", "requests", F.try_divide(F.col("requests") - F.col("errors"), F.col("requests")).alias("availability"),
+                        p95.alias("p95_latency_s"))
+    met = F.lit(None).cast("boolean")
+    for service, (measure, target) in SERVICE_TARGETS.items():
+        good = F.col(measure) > target if measure == "availability" else F.col(measure) < target
+        met = F.when(F.col("service") == service, good).otherwise(met)
+    return out.withColumn("target_met", met)
+
+
+def service_level_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each service's months against the published targets; the hourly summaries are stored below the checkpoint folder."""
+    path = f"{checkpoint_root(spark)}/service_levels/{uuid4().hex}"
+    hourly_summaries(read_table(spark, root, "platform_log")).write.parquet(path)
+    return monthly_service_levels(spark.read.parquet(path))

@@ -263,7 +263,12 @@ FROM h LEFT JOIN m USING (file_hash_sha256)
 
 # Social security numbers not touching other digits, and e-mail addresses.
 SSN_PATTERN = r"(?<![0-9])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])"
-EMAIL_PATTERN = r"[A-Za-z0-9._%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
+# A name, "@", labels that each end in a dot, and two letters or more. What repeats is possessive: else the
+# matcher calls itself once per label. So the labels come in runs that end where two letters follow.
+_NAME = "[A-Za-z0-9._%+-]"
+_LABEL = r"[A-Za-z0-9-]++\."
+EMAIL_PATTERN = (rf"(?:(?<!{_NAME})|\G){_NAME}++@"
+                 rf"(?:(?:{_LABEL}(?![A-Za-z]{{2}}))*+{_LABEL}(?=[A-Za-z]{{2}}))++[A-Za-z]{{2,}}")
 PII_COLUMNS = [("loan_cases", "metadata"), ("case_requests", "body"), ("audit_log", "payload"),
                ("chat_inquiries", "text")]
 

@@ -98,6 +98,27 @@ PLATFORM_LOG = _schema(
     ("pages", L), ("payload", S),
 )
 
+DOCUMENT_FILES = _schema(
+    ("generation", L), ("gcs_uri", S), ("mime_type", S), ("content", T.BinaryType()), ("stored_at", TS),
+)
+
+URI_REFERENCES = _schema(
+    ("reference_id", L), ("received_at", TS), ("case_id", S), ("gcs_uri", S), ("document_type", S),
+)
+
+# An entity as the extraction service returns it. It leaves zeros out, so a null page or coordinate is 0.
+_POLYGON = _schema(("vertices", T.ArrayType(_schema(("x", L), ("y", L)))))
+_PAGE_REF = _schema(("page", L), ("bounding_poly", _POLYGON))
+ENTITY = _schema(
+    ("type", S), ("mention_text", S), ("confidence", D),
+    ("page_anchor", _schema(("page_refs", T.ArrayType(_PAGE_REF)))),
+)
+
+EXTRACTOR_RESULTS = _schema(
+    ("result_id", L), ("case_id", S), ("document_id", S), ("processor_id", S), ("processed_at", TS),
+    ("entities", T.ArrayType(ENTITY)),
+)
+
 FIELD_CORRECTIONS = _schema(
     ("correction_id", S), ("extraction_id", S), ("case_id", S), ("document_id", S),
     ("field_name", S), ("original_value", S), ("corrected_value", S),
@@ -118,6 +139,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "chat_inquiries": CHAT_INQUIRIES,
     "platform_log": PLATFORM_LOG,
     "field_corrections": FIELD_CORRECTIONS,
+    "document_files": DOCUMENT_FILES,
+    "uri_references": URI_REFERENCES,
+    "extractor_results": EXTRACTOR_RESULTS,
 }
 
 # Columns the stored tables declare REQUIRED.

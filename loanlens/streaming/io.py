@@ -10,9 +10,11 @@ because the streaming aggregation emits whole per-key states.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from loanlens import schemas
 from loanlens.session import checkpoint_root
@@ -42,6 +44,24 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
+def with_state_store(spark: SparkSession, start: Callable[[], StreamingQuery], waits: bool = True) -> StreamingQuery:
+    """Calls ``start`` with the settings that keyed state with timers needs; a started query keeps them.
+
+    Without ``waits``, no batch is made for timers alone, so that a run over what is there can end.
+    """
+    wanted = {"spark.sql.streaming.stateStore.providerClass":
+              "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+              "spark.sql.streaming.noDataMicroBatches.enabled": str(waits).lower()}
+    before = {k: spark.conf.get(k, None) for k in wanted}
+    for k, v in wanted.items():
+        spark.conf.set(k, v)
+    try:
+        return start()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
     """Write one micro-batch's rows, replacing any earlier attempt of the same batch."""
     w = df.write.mode("overwrite")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from loanlens import schemas
 from loanlens.functions.jsontext import is_json_object
 from loanlens.functions.time import parse_utc_text
-from loanlens.plans.intake import register_uri_documents, run_case_intake, upload_events
 from loanlens.plans.delivery import parse_events
+from loanlens.plans.imports import register_references, table_reader
+from loanlens.plans.intake import run_case_intake, upload_events
 from loanlens.sources.writers import apply_retention
 
 
@@ -49,13 +50,14 @@ def test_retry_in_a_later_batch_gets_the_first_case(spark, scratch):
 
 def test_two_types_of_one_file_register_once(spark):
     uri = "gs://b/cases/c/x.pdf"
-    refs = spark.createDataFrame([("c", uri, "w2"), ("c", uri, "paystub"), ("c", uri, None)],
-                                 "case_id string, gcs_uri string, document_type string")
+    at = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    refs = spark.createDataFrame([(i, at, "c", uri, t) for i, t in enumerate(["paystub", "w2", None])],
+                                 "reference_id long, received_at timestamp, case_id string, gcs_uri string, document_type string")
     cases = spark.createDataFrame([("c",)], "case_id string")
     docs = spark.createDataFrame([], schemas.SCHEMAS["case_documents"])
-    got = register_uri_documents(refs, cases, docs, registered_at="2024-01-01").collect()
-    assert sorted((r.outcome, r.document_type) for r in got) == [
-        ("duplicate", "unknown"), ("duplicate", "w2"), ("registered", "paystub")]
+    files = table_reader(spark.createDataFrame([(1, uri, None, b"x", at)], schemas.SCHEMAS["document_files"]))
+    got = register_references(refs, cases, docs, files).collect()
+    assert sorted((r.outcome, str(r.document_type)) for r in got) == [("duplicate", "None"), ("duplicate", "w2"), ("registered", "paystub")]
     assert len({r.document_id for r in got}) == 1
 
 

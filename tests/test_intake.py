@@ -27,9 +27,9 @@ def test_case_intake_odd_rows(spark, odd_dir):
 def test_document_intake_rules(spark, sf001):
     res = intake.document_intake(spark, sf001).cache()
     _, rows = duckdb_rows(sf001, """
-        SELECT request_id, CASE WHEN content IS NULL OR octet_length(content) = 0 THEN 'No file provided'
-                                WHEN case_id IS NULL OR case_id NOT IN (SELECT case_id FROM loan_cases)
-                                THEN 'Case not found: ' || coalesce(case_id, 'None') END,
+        SELECT request_id, CASE WHEN case_id IS NULL OR case_id NOT IN (SELECT case_id FROM loan_cases)
+                                THEN 'Case not found: ' || coalesce(case_id, 'None')
+                                WHEN content IS NULL OR octet_length(content) = 0 THEN 'No file provided' END,
                CASE WHEN content IS NOT NULL AND octet_length(content) > 0 THEN sha256(content) END
         FROM document_uploads""")
     got = {r.request_id: r for r in res.collect()}
