@@ -21,10 +21,21 @@ from loanlens.llm.toxicity import score, train
 from loanlens.session import checkpoint_root
 
 
+def pack(docs: DataFrame, *names: str) -> DataFrame:
+    """``docs`` with all other columns than ``names`` in one, so that no operator's own columns can clash with them."""
+    return docs.select(F.struct(*[c for c in docs.columns if c not in names] or [F.lit(None)]).alias("document"), *names)
+
+
+def unpack(df: DataFrame, columns: list[str], *names: str) -> DataFrame:
+    """``columns`` again from what :func:`pack` made of them, followed by all that was added since."""
+    added = [c for c in df.columns if c not in ("document", *names)]
+    return df.select(*[F.col(c) if c in names else F.col("document").getField(c).alias(c) for c in columns], *added)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps the documents that the classifiers don't hold toxic."""
     chain = train(docs, spark.read.parquet(f"{root}/labels.parquet"))
-    return score(docs, chain).filter("p_toxic <= 0.5").select(docs.columns)
+    return unpack(score(pack(docs, "text"), chain).filter("p_toxic <= 0.5").select("document", "text"), docs.columns, "text")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -34,8 +45,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps the documents that don't give benchmark items away."""
-    found = find_contamination(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    return found.filter(~is_contaminated()).select(docs.columns)
+    found = find_contamination(pack(docs, "text"), spark.read.parquet(f"{root}/benchmark.parquet"))
+    return unpack(found.filter(~is_contaminated()).select("document", "text"), docs.columns, "text")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -45,8 +56,15 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents in the mix, with ``taken``: the words to take of each, repeats counted."""
-    return mix_sources(docs.withColumn("size", count_words(F.col("text"))), "size").filter("taken > 0")
+    """The documents in the mix, with ``taken``: the words to take of each, repeats counted.
+
+    ``size``, ``source_size`` and ``target`` tell where that comes from; like
+    ``taken``, they replace columns of the same name.
+    """
+    new = ["size", "source_size", "target", "taken"]
+    sized = pack(docs, "doc_id", "source").withColumn("size", count_words(F.col("document.text")))
+    mixed = mix_sources(sized, "size").filter("taken > 0")
+    return unpack(mixed, docs.drop(*new).columns, "doc_id", "source")
 
 
 STAGES = [

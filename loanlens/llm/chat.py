@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from loanlens.session import reuse
 
-# A longer conversation is rendered in several rows of so many turns.
-PART = 200
+# A conversation is one row, unless it has more turns than a row can hold: then it goes on in another one.
+PART = 1_000_000
 _TURN = ("_role", "_text")
 
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import partial
 from zlib import crc32
@@ -31,15 +32,21 @@ from loanlens.llm.words import add_columns, hash_words
 
 # Pages whose text the training pages are made of, and how many are made.
 SAMPLE = 200
+# Of each sampled page, so many blocks are used at most.
+SAMPLE_BLOCKS = 200
 TRAINING_PAGES = 1500
 EPOCHS = 8
 PATHS, WORDS, UNITS = 128, 32, 16
 INPUTS = PATHS + WORDS + 4
 
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small "
-                    "span strike strong sub sup time tt u var wbr br".split())
+                    "span strike strong sub sup time tt u var wbr br "
+                    # formulas, which stand inside sentences
+                    "math mfenced mfrac mi mn mo mover mpadded mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext "
+                    "mtr munder munderover semantics".split())
 _VOID = frozenset("area base col embed hr input link meta param source track".split())
-_SILENT = frozenset("script style template noscript head title svg math iframe object canvas".split())
+# Never shown; "annotation" repeats a formula in another notation.
+_SILENT = frozenset("script style template head title annotation".split())
 # An element of one of these ends when the next one of its set begins.
 _ENDS = {"p": "p", "li": "li", "dt": "dd dt", "dd": "dd dt", "tr": "tr td th", "td": "td th", "th": "td th",
          "option": "option"}
@@ -58,7 +65,7 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
 
 @dataclass
 class Block:
-    path: tuple[str, ...]
+    path: int  # the features of all open elements, a bit each
     text: str
     linked: int  # characters inside links
 
@@ -68,7 +75,9 @@ class _Blocks:
 
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, tuple[str, ...]]] = []
+        # Each open element with the features of its whole path, so that deep pages cost no more than flat ones.
+        self.open: list[tuple[str, int]] = []
+        self.count: Counter[str] = Counter()
         self.text: list[str] = []
         self.linked = self.silent = 0
         self.in_link = False
@@ -78,11 +87,13 @@ class _Blocks:
             return
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append(Block(tuple(x for _, names in self.open for x in names), text, self.linked))
+            self.blocks.append(Block(self.open[-1][1] if self.open else 0, text, self.linked))
         self.text, self.linked = [], 0
 
     def pop(self, at: int) -> None:
-        self.silent -= sum(tag in _SILENT for tag, _ in self.open[at:])
+        gone = [tag for tag, _ in self.open[at:]]
+        self.count.subtract(gone)
+        self.silent -= sum(tag in _SILENT for tag in gone)
         del self.open[at:]
 
     def read(self, page: str) -> None:
@@ -104,7 +115,7 @@ class _Blocks:
             return
         self.end_block()
         self.in_link = False
-        if tag == "body":  # it ends a head that was left open
+        if tag == "body" and self.count["head"]:  # it ends a head that was left open
             self.pop(next((i for i, (t, _) in enumerate(self.open) if t == "head"), len(self.open)))
         if tag in _CLOSES_P and self.open and self.open[-1][0] == "p":
             self.pop(len(self.open) - 1)
@@ -112,7 +123,11 @@ class _Blocks:
             self.pop(len(self.open) - 1)
         if tag not in _VOID:
             named = " ".join(_NAMES.findall(attrs)).lower() if attrs else ""
-            self.open.append((tag, (tag, *("." + x for x in re.findall("[a-z]+", named)))))
+            path = self.open[-1][1] if self.open else 0
+            for name in (tag, *("." + x for x in re.findall("[a-z]+", named))):
+                path |= 1 << crc32(name.encode()) % PATHS
+            self.open.append((tag, path))
+            self.count[tag] += 1
             self.silent += tag in _SILENT
 
     def close(self, tag: str, _: str) -> None:
@@ -120,10 +135,8 @@ class _Blocks:
             self.in_link = self.in_link and tag != "a"
             return
         self.end_block()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                self.pop(i)
-                break
+        if self.count[tag]:
+            self.pop(next(i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag))
 
     def say(self, data: str) -> None:
         if not self.silent:
@@ -142,12 +155,8 @@ def block_vectors(blocks: list[Block]) -> np.ndarray:
     x = np.zeros((len(blocks), INPUTS), np.float32)
     if not blocks:
         return x
-    rows: dict[tuple[str, ...], int] = {}
-    place = np.array([rows.setdefault(b.path, len(rows)) for b in blocks])
-    paths = np.zeros((len(rows), PATHS), np.float32)
-    for path, i in rows.items():
-        paths[i, [crc32(name.encode()) % PATHS for name in path]] = 1
-    x[:, :PATHS] = paths[place]
+    paths = np.frombuffer(b"".join(b.path.to_bytes(PATHS // 8, "little") for b in blocks), np.uint8).reshape(len(blocks), -1)
+    x[:, :PATHS] = np.unpackbits(paths, axis=1, bitorder="little")
     words = hash_words(pa.array([b.text for b in blocks], pa.large_string()))
     owner = words.text_of()
     np.add.at(x, (owner, PATHS + (words.hashes % np.uint64(WORDS)).astype(np.int64)), 1)
@@ -374,17 +383,24 @@ def _text_columns(pages: pa.Array, _: pa.RecordBatch, model: Labeller) -> list[p
                       for page, end in zip(blocks, ends, strict=True)], pa.string())]
 
 
+def _block_starts(pages: pa.Array, _: pa.RecordBatch) -> list[pa.Array]:
+    return [pa.array([[b.text[:1000] for b in read_blocks(page)[:SAMPLE_BLOCKS]] for page in pages.to_pylist()], pa.list_(pa.string()))]
+
+
 def extract_main_text(pages: DataFrame, page_id: str = "page_id", page_html: str = "html", sample: int = SAMPLE) -> DataFrame:
     """``pages`` plus ``text``: the blocks of main text, with an empty line between them.
 
-    A null or empty page, or one without main text, gives an empty text. The
+    A null or empty page, or one without main text, gives an empty text. Pages
+    of any length and depth are read whole. The
     ``sample`` pages that training takes its text from are chosen by a hash of their id.
     """
-    # Ids first, so that no task sends whole pages that aren't chosen.
+    # Ids first, so that no task reads whole pages that aren't chosen; the driver gets the starts of their blocks.
     chosen = pages.filter(F.col(page_html).isNotNull()).select(page_id).distinct().orderBy(
         F.xxhash64(page_id), page_id).limit(sample)
-    some = pages.join(F.broadcast(chosen), page_id).groupBy(page_id).agg(F.min(page_html)).collect()
-    model = train([b.text[:1000] for row in sorted(some) for b in read_blocks(row[1])])
+    some = add_columns(pages.select(F.col(page_id).alias("id"), F.col(page_html).alias("page")).join(
+        F.broadcast(chosen.select(F.col(page_id).alias("id"))), "id"), "page",
+        T.StructType([T.StructField("blocks", T.ArrayType(T.StringType()))]), _block_starts)
+    model = train([text for row in sorted(some.groupBy("id").agg(F.min("blocks")).collect()) for text in row[1]])
     return add_columns(pages, page_html, T.StructType([T.StructField("text", T.StringType())]),
                        partial(_text_columns, model=model))
 

@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 
 from loanlens.llm.words import add_columns, hash_words, lists, mix
 from loanlens.operators.graph import connected_components
+from loanlens.operators.ranking import global_rank
 from loanlens.session import reuse
 
 SHINGLE = 5
@@ -282,13 +283,22 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
 
 def keep_one_per_class(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The document with the smallest id of each class. Rows without an id all stay."""
-    classes = reuse(near_duplicate_classes(docs, doc_id, text))
-    first = classes.filter(F.col(doc_id) == F.col("class_id")).select(doc_id).distinct()
-    kept = docs.join(first, doc_id, "left_semi").select(docs.columns)
-    if classes.filter(F.col(doc_id).isNotNull()).groupBy(doc_id).count().filter("count > 1").limit(1).count():
-        kept = kept.dropDuplicates([doc_id])
-    return kept.unionByName(docs.filter(F.col(doc_id).isNull()))
+    """The document with the smallest id of each class, all its columns unchanged. Rows without an id all stay.
+
+    Different texts that share an id are judged each on its own; rows that
+    repeat an id and its text count once.
+    """
+    named, unnamed = docs.filter(F.col(doc_id).isNotNull()), docs.filter(F.col(doc_id).isNull())
+    if named.groupBy(F.col(doc_id).alias("id")).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").isEmpty():
+        first = near_duplicate_classes(named, doc_id, text).filter(F.col(doc_id) == F.col("class_id")).select(doc_id)
+        return named.join(first, doc_id, "left_semi").select(docs.columns).unionByName(unnamed)
+    # Texts are numbered in the order of their ids.
+    rows = named.select(F.struct(*docs.columns).alias("row"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("content"),
+                        F.col(text).alias("text"))
+    numbers = reuse(global_rank(rows.select("id", "content").distinct(), [F.col("id"), F.col("content")], "number"))
+    rows = rows.join(numbers, ["id", "content"])
+    first = near_duplicate_classes(rows, "number").filter("number = class_id").select("number").distinct()
+    return rows.join(first, "number", "left_semi").dropDuplicates(["number"]).select("row.*").unionByName(unnamed)
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 
-# What is looked for, most specific first. All digits are ASCII.
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
+# What is looked for, most specific first. All digits are ASCII. Groups that may repeat without end are
+# possessive: else the matcher calls itself once per repetition, and a long text ends the executor.
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 CREDENTIAL = (r"(?<=[=\"' ])(?<=(?i:password)(?:=[\"']?| ?= ?[\"']))[^\s\"']+|(?<![A-Za-z0-9])(?i:AKIA)[0-9A-Za-z]{16}(?![A-Za-z0-9])"
               r"|(?<![A-Za-z0-9])[0-9A-Fa-f]{32,64}(?![A-Za-z0-9])")
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
@@ -30,7 +31,7 @@ SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 PHONE = (r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
          r"|\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])")
 # Card numbers are often followed by an expiry date or a security code, so the usual groupings come first.
-_FOURS = (r"[0-9]{4}(?:[ -](?![0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-]))[0-9]{4}(?![0-9])){3,}"
+_FOURS = (r"[0-9]{4}(?:[ -](?![0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-]))[0-9]{4}(?![0-9])){3,}+"
           r"(?:[ -][0-9]{1,3}(?![0-9]|[ .-][0-9]))?")
 _USUAL = rf"(?:{_FOURS}|[0-9]{{4}}[ -][0-9]{{6}}[ -][0-9]{{4,5}}(?![0-9])|[0-9]{{13,19}}(?![0-9]))"
 CARD = rf"(?<![0-9])(?:{_USUAL}|[0-9](?:(?![ -]{_USUAL})[ -]?[0-9]){{12,18}}(?![0-9]))"
@@ -90,7 +91,7 @@ def _refill(value: Column, digits: Column) -> Column:
                        lambda at: at.text)
 
 
-def _valid_card(digits: Column) -> Column:
+def _checks(digits: Column) -> Column:
     return F.call_function("luhn_check", digits)
 
 
@@ -98,8 +99,9 @@ def _one_card(key: Column, value: Column) -> Column:
     digits = _digits(value)
     body = permute_digits(key, F.substr(digits, F.lit(1), F.length(digits) - 1))
     last = F.transform(F.array(body), lambda b: F.concat(b, F.filter(
-        F.array(*[F.lit(str(i)) for i in range(10)]), lambda c: _valid_card(F.concat(b, c)))[0]))[0]
-    return F.when(_valid_card(digits) & (F.length(digits) <= 19), _refill(value, last))
+        F.array(*[F.lit(str(i)) for i in range(10)]), lambda c: _checks(F.concat(b, c)))[0]))[0]
+    # No card number starts like a year; lists of years pass the check by chance.
+    return F.when(_checks(digits) & (F.length(digits) <= 19) & ~digits.rlike("^(19|20)"), _refill(value, last))
 
 
 def _card(key: Column, value: Column) -> Column:
@@ -171,7 +173,7 @@ def _pseudonym(key: str, value: Column) -> Column:
 
 
 def pseudonymise(text: Column, key: str) -> Column:
-    """``text`` with all personal data replaced. Null stays null.
+    """``text`` with all personal data replaced, whatever its length. Null stays null.
 
     Numbers that fail their check (a card number's last digit, a day that the
     calendar lacks) are no personal data and stay as they are.
