@@ -13,7 +13,7 @@ from loanlens import schemas
 from loanlens.functions.time import ISO_UTC_OPTIONS, as_date, utc, utc_date
 from loanlens.session import checkpoint_root
 from loanlens.sources import writers
-from loanlens.sources.tables import read_day_range, read_table, required_violation
+from loanlens.sources.tables import read_day_range, read_if_exists, read_table, required_violation
 
 HEALTH_TABLES = ("loan_cases", "case_documents", "extracted_fields", "case_reviews", "status_changes",
                  "audit_log", "upload_messages", "delivery_attempts")
@@ -145,12 +145,19 @@ def row_json(df: DataFrame) -> F.Column:
     return F.to_json(F.struct(*[F.col(c) for c in df.columns]), _JSON_OPTS)
 
 
-def case_lookup(spark: SparkSession, root: str, case_ids: list[str] | None = None) -> DataFrame:
-    """Everything stored about a list of cases, as one tagged result."""
+def case_lookup(spark: SparkSession, root: str, case_ids: list[str] | None = None, by_day: str | None = None) -> DataFrame:
+    """Everything stored about a list of cases, as one tagged result.
+
+    ``by_day`` names a folder with copies of the tables in the clustered day
+    layout (``sources.writers.write_clustered``). Tables that are there are read
+    from there, where most row groups can be skipped.
+    """
     ids = case_ids or ["CU-2023-00007", "CU-2023-00001"]
     parts = []
     for name, key, ts in LOOKUP_SOURCES:
-        df = read_table(spark, root, name).filter(F.col("case_id").isin(*ids))
+        df = read_if_exists(spark, f"{by_day}/{name}") if by_day else None
+        df = read_table(spark, root, name) if df is None else df.select(*schemas.SCHEMAS[name].names)
+        df = df.filter(F.col("case_id").isin(*ids))
         parts.append(df.select("case_id", F.lit(name).alias("source"), F.col(key).alias("record_id"),
                                F.col(ts).alias("ts"), row_json(df).alias("record")))
     return _union(parts)

@@ -48,13 +48,18 @@ def clustered(df: DataFrame, time_col: str, keys: tuple[str, ...], day_col: str
 def write_clustered(df: DataFrame, path: str, time_col: str, keys: tuple[str, ...],
                     day_col: str = "day", partitions: int | None = None, whole: bool = False) -> None:
     """Write partitioned by day, sorted by ``keys``. Only the days present are
-    replaced, or with ``whole`` the whole table, so that days without rows go."""
+    replaced, or with ``whole`` the whole table, so that days without rows go.
+
+    Text keys and case ids get Bloom filters: a case occurs on few of all days,
+    and a search for it skips the row groups of the others without reading them."""
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static" if whole else "dynamic")
     try:
-        (clustered(df, time_col, keys, day_col, partitions)
-         .write.mode("overwrite").partitionBy(day_col).parquet(path))
+        texts = {f.name for f in df.schema if f.dataType == T.StringType()}
+        blooms = {f"parquet.bloom.filter.enabled#{k}": "true" for k in sorted(texts & {*keys, "case_id"})}
+        (clustered(df, time_col, keys, day_col, partitions).write.mode("overwrite").partitionBy(day_col)
+         .options(**blooms, **{"parquet.bloom.filter.adaptive.enabled": "true"}).parquet(path))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 

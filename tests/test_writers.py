@@ -3,6 +3,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from loanlens import schemas
 from loanlens.plans import delivery, ops, tables
 from loanlens.sources import writers
 from loanlens.sources.tables import read_table
@@ -59,3 +60,22 @@ def test_append_checked_rejects_required_nulls(spark, odd_dir, scratch):
     assert written.count() + rejects.count() == audit.count()
     assert written.filter(F.col("event_id").isNull() | F.col("actor").isNull() | F.col("timestamp").isNull()
                           | F.col("event_type").isNull()).count() == 0
+
+
+def test_a_lookup_by_case_skips_most_rows(spark, sf001, scratch):
+    out = os.path.join(scratch, "by_day")
+    for name in ("extracted_fields", "audit_log"):
+        writers.write_clustered(read_table(spark, sf001, name), f"{out}/{name}", schemas.TIME_COLUMN[name], writers.CLUSTER_KEYS[name])
+    fields = spark.read.parquet(f"{out}/extracted_fields")
+    case_id = fields.groupBy("case_id").count().orderBy("count", "case_id").first().case_id
+
+    def rows_read(wanted):
+        found = fields.filter(F.col("case_id") == wanted)
+        found.collect()
+        return found._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+    # The second id lies among the stored ones, so only the Bloom filters can tell that it is absent.
+    assert 0 < rows_read(case_id) < fields.count() / 20 and rows_read(case_id + "x") < fields.count() / 20
+    ids = [case_id, "CU-2023-00007"]
+    plain, fast = (sorted(map(str, tables.case_lookup(spark, sf001, ids, by_day=d).collect())) for d in (None, out))
+    assert plain == fast
