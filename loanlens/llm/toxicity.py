@@ -64,12 +64,22 @@ class Linear:
         return 1 / (1 + np.exp(-_table(self.terms, feature, owner, earlier) @ self.weights))
 
 
+def _count(feature: np.ndarray) -> np.ndarray:
+    """How often each feature number occurs. In slices, as counting copies what it counts."""
+    seen = np.zeros(1 << _BITS, np.int32)
+    for start in range(0, len(feature), 1 << 20):
+        some = np.bincount(feature[start:start + (1 << 20)])
+        seen[:len(some)] += some.astype(np.int32)
+    return seen
+
+
 def _table(terms: np.ndarray, feature: np.ndarray, owner: np.ndarray, earlier: np.ndarray) -> np.ndarray:
     x = np.zeros((len(earlier), len(terms) + earlier.shape[1] + 1))
     if len(terms):
-        at = np.minimum(np.searchsorted(terms, feature), len(terms) - 1)
-        known = terms[at] == feature
-        x[owner[known], at[known]] = 1
+        used = np.zeros(1 << _BITS, bool)
+        used[terms] = True
+        known = used[feature]
+        x[owner[known], np.searchsorted(terms, feature[known])] = 1
     x[:, len(terms):-1] = earlier
     x[:, -1] = 1
     return x
@@ -80,10 +90,11 @@ def fit_linear(feature: np.ndarray, owner: np.ndarray, earlier: np.ndarray, targ
     n, yes = len(target), target.sum()
     if not 0 < yes < n:  # one class only: its smoothed share
         return Linear(np.empty(0, np.int64), np.array([*np.zeros(earlier.shape[1]), np.log((yes + 1) / (n - yes + 1))]))
-    seen = np.bincount(feature)
-    rate = yes / n
-    score = np.abs(np.bincount(feature, weights=target[owner]) - seen * rate) / np.sqrt(seen * rate * (1 - rate) + 1)
-    terms = np.sort(np.argsort(-score, kind="stable")[:TERMS])
+    seen, positive = _count(feature), _count(feature[(target > 0)[owner]])
+    held = np.flatnonzero(seen)
+    seen, positive, rate = seen[held], positive[held], yes / n
+    score = np.abs(positive - seen * rate) / np.sqrt(seen * rate * (1 - rate) + 1)
+    terms = np.sort(held[np.argsort(-score, kind="stable")[:TERMS]])
     x = _table(terms, feature, owner, earlier)
     penalty = np.full(x.shape[1], RIDGE)
     penalty[-1] = 1e-6
@@ -113,7 +124,7 @@ def fit_chain(feature: np.ndarray, owner: np.ndarray, targets: np.ndarray) -> li
     for k, target in enumerate(targets.T):
         def fit(rows: np.ndarray, y: np.ndarray = target, before: np.ndarray = earlier) -> Linear:
             rows = rows & ~np.isnan(y)
-            place = np.cumsum(rows) - 1
+            place = np.cumsum(rows, dtype=np.int32) - 1
             mine = rows[owner]
             return fit_linear(feature[mine], place[owner[mine]], before[rows], y[rows])
 
