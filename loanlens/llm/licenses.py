@@ -90,6 +90,7 @@ LEAST_COSINE = 0.75
 LEAST_TERMS = 3
 # So many terms must be the same: one rare word, such as a name, can make most of a short notice's vector.
 LEAST_SHARED = 3
+MOST_BROADCAST_BYTES = 8 << 20
 
 # The most common English words; they are left out of all vectors.
 COMMON = """a about all also an and any are as at be been but by can do for from had has have he her his i if in into is it
@@ -213,8 +214,12 @@ def scan_licenses(files: DataFrame, texts: list[tuple[str, str]] | None = None)
     folders = files.select(folder.alias("folder")).filter("folder IS NOT NULL").distinct()
     nearest = folders.select("folder", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), "/"))).alias("depth", "above"))
-    nearest = nearest.join(of_folder, "above").groupBy("folder").agg(
-        F.max(F.struct("depth", "file")).alias("near")).select("folder", "near.file")
+    nearest = reuse(nearest.join(of_folder, "above").groupBy("folder").agg(
+        F.max(F.struct("depth", "file")).alias("near")).select("folder", "near.file"))
+    # One directory may hold most files. Sent to all executors, a small table of directories spares them a shuffle.
+    size = nearest.agg(F.sum(F.octet_length("folder") + F.octet_length("file.path") + 100).alias("bytes")).first()["bytes"]
+    if (size or 0) <= MOST_BROADCAST_BYTES:
+        nearest = F.broadcast(nearest)
 
     rows = files.select("path", folder.alias("folder")).join(own, "path", "left").join(nearest, "folder", "left")
     source = F.when(F.col("own").isNotNull(), "header").when(F.col("file").isNotNull(), "directory")
