@@ -58,9 +58,12 @@ def with_corrections(fields: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def corrected_flags(fields: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Field rows with ``corrected`` (boolean) only."""
-    return with_corrections(fields, reviews).withColumn(
-        "corrected", F.col("correction").isNotNull()).drop("correction")
+    """Field rows with ``corrected`` (boolean) only: the joins carry keys, no corrections."""
+    el = correction_elements(reviews)
+    by_id = latest_by_extraction(el).select("extraction_id", F.lit(True).alias("_by_id"))
+    by_df = latest_by_document_field(el).select("document_id", "field_name", F.lit(True).alias("_by_df"))
+    out = fields.join(by_id, "extraction_id", "left").join(by_df, ["document_id", "field_name"], "left")
+    return out.withColumn("corrected", F.col("_by_id").isNotNull() | F.col("_by_df").isNotNull()).drop("_by_id", "_by_df")
 
 
 def applied_elements(fields: DataFrame, reviews: DataFrame) -> DataFrame:

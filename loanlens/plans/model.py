@@ -9,6 +9,8 @@ and scored.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -20,6 +22,7 @@ from loanlens.operators import corrections, status
 from loanlens.sources.tables import read_table
 
 CATEGORICAL = ("field_name", "processor_id", "document_type", "band")
+ROWS_PER_TASK = 1_000_000
 
 
 def labelled_fields(fields: DataFrame, documents: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -54,13 +57,23 @@ def correction_pipeline() -> Pipeline:
     return Pipeline(stages=[idx, ohe, vec, lr])
 
 
+def in_few_partitions(train: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The persisted rows in one partition per core, or more where these would exceed ``rows_per_task``.
+
+    Each of the optimiser's many passes reports back to Spark's driver once per
+    partition. The joins leave as many partitions as they shuffle into, most of them small.
+    """
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    return train.coalesce(max(cores, math.ceil(train.count() / rows_per_task)))
+
+
 def correction_risk_model(spark: SparkSession, root: str) -> DataFrame:
     """Correction probability of every held-out field row of reviewed cases."""
     data = labelled_fields(read_table(spark, root, "extracted_fields"), read_table(spark, root, "case_documents"),
                            read_table(spark, root, "case_reviews"))
     # The indexers and the optimiser each pass over the training rows: keep them in memory while fitting.
     train = data.filter(~is_test_row()).persist()
-    model = correction_pipeline().fit(train)
+    model = correction_pipeline().fit(in_few_partitions(train))
     train.unpersist()
     scored = model.transform(data.filter(is_test_row()))
     return scored.select("extraction_id", vector_to_array("probability")[1].alias("probability"))
